@@ -162,3 +162,8 @@ def latest_ad_sample(unified: DataFrame) -> DataFrame:
                     F.struct("last_active_time", "update_at", "ad_properties"))
     return rows.groupBy(*key).agg(best.alias("b")).select(*key, "b.ad_properties", "b.last_active_time",
                                                           "b.update_at")
+
+
+def with_role_id(rows: DataFrame) -> DataFrame:
+    """Adds ``role_id`` from the event payload, for the role metrics of the reports."""
+    return rows.withColumn("role_id", read_fields(F.col("last_event_properties"), ["role_id"])["role_id"])

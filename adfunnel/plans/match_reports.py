@@ -115,3 +115,25 @@ def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_registry_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_changelog(load(spark, tables_dir, "registry_changes"))
+
+
+def sdk_ad_user_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizon_hours: float = 120) -> DataFrame:
+    """The daily overview built from SDK events that carry ad parameters instead of the match topic."""
+    from adfunnel.operators.shaping import extract_ad_users
+    from adfunnel.sources.messages import ingest_raw
+
+    users = extract_ad_users(ingest_raw(load(spark, tables_dir, "sdk_event_log")))
+    records = users.select(
+        "kafka_partition", "kafka_offset", "game_code", "distinct_id", "account_id", "account_infos", "ad_type",
+        F.lit("1").alias("ad_plat"), F.lit(None).cast("string").alias("ad_time"), "ad_properties",
+        "last_active_time", "last_active_event", F.lit(None).cast("string").alias("device_properties"),
+        "last_event_properties", "state_properties", F.lit(None).cast("bigint").alias("monitor_id"),
+        F.lit(None).cast("string").alias("package_id"))
+    run = new_run_dir(spark, "sdk_ad_user_report")
+    facts = facts_of(spark, fx.usable_matches(records), seeded_registry(spark, tables_dir, run), run)
+    return rp.daily_overview(facts, as_of, horizon_hours)
+
+
+def ingest_raw_sdk_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adfunnel.sources.messages import ingest_raw
+    return ingest_raw(load(spark, tables_dir, "sdk_event_log"))

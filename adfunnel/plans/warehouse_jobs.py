@@ -53,7 +53,7 @@ def unified_daily_overview(spark: SparkSession, tables_dir: str, as_of="2025-03-
                            horizon_hours: float = 120) -> DataFrame:
     """Daily metrics per client and ad over the de-duplicated events of both clients, amounts in units."""
     deduped = wh.last_loaded_copies(_unified(spark, tables_dir).filter("ad_uniqid IS NOT NULL"))
-    return rp.daily_overview(deduped, as_of, horizon_hours, amount_type="double")
+    return rp.daily_overview(wh.with_role_id(deduped), as_of, horizon_hours, amount_type="double")
 
 
 def warehouse_daily_job(spark: SparkSession, tables_dir: str, first_day="2025-03-03", last_day=DAY,
