@@ -314,15 +314,11 @@ def extract_launch_users(messages: DataFrame, *, game_code: str = "sxg",
 EPOCH_FIELDS = ("_time", "get_order_time", "time_stamp")
 
 
-def rewrite_epoch_fields(messages: DataFrame, *, fields: Sequence[str] = EPOCH_FIELDS,
-                         shift_ms: int = 8 * 3600 * 1000, zone: str = "UTC") -> DataFrame:
-    """Epoch-millisecond fields as 'yyyy-MM-dd HH:mm:ss' of (value − shift) in ``zone``.
-
-    A missing field counts as 0 and is added; an integer inside a string is
-    read as that integer.  On a bad message ``message`` keeps the raw text.
-    """
-    m = jo.object_map(F.col("value"))
-    errors = [jo.object_error(F.col("value"))]
+def epoch_field_rewrite(value: Column, *, fields: Sequence[str] = EPOCH_FIELDS,
+                        shift_ms: int = 8 * 3600 * 1000, zone: str = "UTC") -> tuple[Column, Column]:
+    """(message, error) of a raw event text; see ``rewrite_epoch_fields``."""
+    m = jo.object_map(value)
+    errors = [jo.object_error(value)]
     out = m
     for name in fields:
         v = jo.get(m, name)
@@ -330,10 +326,20 @@ def rewrite_epoch_fields(messages: DataFrame, *, fields: Sequence[str] = EPOCH_F
         millis = F.when(missing, F.lit(0).cast("bigint")).otherwise(jo.integer_value(v, quoted=True))
         errors.append(F.when(millis.isNull(), F.lit(f"{name} is not an integer")))
         text = F.date_format(local_time_of_millis(millis - F.lit(shift_ms), zone), "yyyy-MM-dd HH:mm:ss")
-        out = jo.put(out, name, jo.as_variant(text))
+        out = F.map_concat(jo.drop(out, [name]), F.create_map(F.lit(name), jo.as_variant(text)))
     error = F.coalesce(*errors)
-    return messages.select(*IDS, F.when(error.isNull(), F.to_json(out)).otherwise(F.col("value")).alias("message"),
-                           error.alias("error"))
+    return F.when(error.isNull(), F.to_json(out)).otherwise(value), error
+
+
+def rewrite_epoch_fields(messages: DataFrame, *, fields: Sequence[str] = EPOCH_FIELDS,
+                         shift_ms: int = 8 * 3600 * 1000, zone: str = "UTC") -> DataFrame:
+    """Epoch-millisecond fields as 'yyyy-MM-dd HH:mm:ss' of (value − shift) in ``zone``.
+
+    A missing field counts as 0 and is added; an integer inside a string is
+    read as that integer.  On a bad message ``message`` keeps the raw text.
+    """
+    message, error = epoch_field_rewrite(F.col("value"), fields=fields, shift_ms=shift_ms, zone=zone)
+    return messages.select(*IDS, message.alias("message"), error.alias("error"))
 
 
 def pack_json_records(rows: DataFrame, *, time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:

@@ -25,3 +25,13 @@ def load_stream(spark: SparkSession, path: str, *, files_per_batch: int | None =
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """A table of ``tables_dir`` read as a stream (its files arrive as micro-batches)."""
+    path = tables_dir.rstrip("/")
+    schema = load(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
