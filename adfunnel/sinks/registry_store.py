@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.operators.registry import INSTALL_EVENT, KEY, REGISTRY_COLUMNS, first_activation, registry_entries
-from adfunnel.sinks.keyed import append_only_new, read_if_exists
+from adfunnel.operators.registry import INSTALL_EVENT, REGISTRY_COLUMNS, first_activation, registry_entries
+from adfunnel.sinks.keyed import read_if_exists
 
 
 class ActivationRegistry:
@@ -33,7 +33,9 @@ class ActivationRegistry:
         answer_path = f"{stage_dir.rstrip('/')}/first_activation-{uuid.uuid4().hex[:8]}"
         first_activation(installs, self.read()).write.mode("errorifexists").parquet(answer_path)
         answer = self.spark.read.parquet(answer_path)
-        append_only_new(self.spark, self.path, registry_entries(answer), KEY)
+        # Entries are keys the registry lacked when the answer was taken, so a
+        # plain append stores each once; a rerun sees them stored and adds none.
+        registry_entries(answer).write.mode("append").parquet(self.path)
         return answer
 
 
