@@ -31,3 +31,23 @@ def daily_overview_sql() -> str:
 
 def report_facts_sql() -> str:
     return _strip_comments(sql_text("match_facts"))
+
+
+def page_views_sql() -> str:
+    return _strip_comments(sql_text("page_views"))
+
+
+def unique_visitors_sql() -> str:
+    return _strip_comments(sql_text("unique_visitors"))
+
+
+def registry_state_sql() -> str:
+    return _strip_comments(sql_text("registry_state"))
+
+
+def recent_acquisitions_sql() -> str:
+    return with_facts(sql_text("recent_acquisitions"))
+
+
+def facts_with_keys_sql() -> str:
+    return with_facts(sql_text("facts_with_keys"))

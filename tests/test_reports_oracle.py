@@ -1,4 +1,5 @@
 from adfunnel.plans import match_reports as jobs
+from adfunnel.plans import reference_sql as ref
 from adfunnel.plans.reference_sql import daily_overview_sql, report_facts_sql
 from tests.compare import assert_same_rows, duck
 
@@ -13,3 +14,17 @@ def test_daily_overview_matches_sql(spark, sf001):
 
 def test_daily_overview_on_odd_rows(spark, odd):
     assert_same_rows(jobs.daily_overview(spark, odd), duck(odd, daily_overview_sql()))
+
+
+def test_visit_counts_match_sql(spark, odd):
+    assert_same_rows(jobs.page_views(spark, odd), duck(odd, ref.page_views_sql()))
+    assert_same_rows(jobs.unique_visitors(spark, odd), duck(odd, ref.unique_visitors_sql()))
+
+
+def test_changelog_state_matches_sql(spark, odd):
+    assert_same_rows(jobs.apply_registry_changelog(spark, odd), duck(odd, ref.registry_state_sql()))
+
+
+def test_fact_filters_match_sql(spark, sf001):
+    assert_same_rows(jobs.recent_acquisitions(spark, sf001), duck(sf001, ref.recent_acquisitions_sql()))
+    assert_same_rows(jobs.drop_null_keys(spark, sf001), duck(sf001, ref.facts_with_keys_sql()))
