@@ -51,3 +51,7 @@ def recent_acquisitions_sql() -> str:
 
 def facts_with_keys_sql() -> str:
     return with_facts(sql_text("facts_with_keys"))
+
+
+def cohort_24h_sql() -> str:
+    return with_facts(sql_text("cohort_24h"))

@@ -28,3 +28,7 @@ def test_changelog_state_matches_sql(spark, odd):
 def test_fact_filters_match_sql(spark, sf001):
     assert_same_rows(jobs.recent_acquisitions(spark, sf001), duck(sf001, ref.recent_acquisitions_sql()))
     assert_same_rows(jobs.drop_null_keys(spark, sf001), duck(sf001, ref.facts_with_keys_sql()))
+
+
+def test_cohort_matches_sql(spark, sf001):
+    assert_same_rows(jobs.cohort_24h(spark, sf001), duck(sf001, ref.cohort_24h_sql()))
