@@ -112,11 +112,9 @@ def load_match_log_stream(spark: SparkSession, tables_dir: str, max_errors: int
     run = new_run_dir(spark, "load_match_log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rejected = batch.count() - 0
         loaded = load_match_log(batch)
         loaded.write.mode("overwrite").partitionBy("stat_day").parquet(f"{run}/log/batch_id={batch_id}")
-        kept = spark.read.parquet(f"{run}/log/batch_id={batch_id}").count()
-        rejected -= kept
+        rejected = batch.count() - spark.read.parquet(f"{run}/log/batch_id={batch_id}").count()
         if rejected > max_errors:
             raise RuntimeError(f"load batch {batch_id} rejected {rejected} messages, over the budget of {max_errors}")
 
