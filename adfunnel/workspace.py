@@ -1,8 +1,9 @@
 """Where stateful jobs keep their tables, checkpoints and markers.
 
 On a cluster the shared folder is the one the session names in
-``spark.checkpoint.dir``.  Only when a session has none (a local test) is a
-private folder created under the system temporary directory.
+``spark.checkpoint.dir``.  A session without one gets a temporary folder only if
+it runs on a single machine; on a cluster that is an error, because executors
+could not see each other's files.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ def workspace_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="adfunnel-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
