@@ -74,30 +74,10 @@ def word_units(data: np.ndarray, offsets: np.ndarray) -> repeats.Units:
     return repeats.Units(first, names, order, BEFORE, AFTER, tb.prefix_sums(words))
 
 
-def _repeated_windows(disputed: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Compares the windows of disputed segments: ``doc``, ``text_key``, ``start`` and ``windows`` of those that repeat."""
-    wanted = disputed.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "windows", "name")).alias("wanted"))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in tb.text_blocks(batch, "text"):
-                starts, ends, first = tb.word_spans(data, offsets)
-                sums = tb.prefix_sums(tb.word_hashes(data, starts, ends))
-                lists = rows.column("wanted")
-                text = np.repeat(np.arange(len(rows)), np.diff(lists.offsets.to_numpy()))
-                start, windows, name = (x.to_numpy() for x in lists.flatten().flatten())
-                text, name = np.repeat(text, windows), np.repeat(name, windows)
-                start = tb.ranges(start, windows)
-                at = start + first[text]
-                found = {"kind": np.zeros(len(at), np.int8), "name": name, "doc": rows.column("doc").to_numpy()[text],
-                         "content": tb.span_hashes(sums, at, at + length), "start": start.astype(np.int32),
-                         "text_key": rows.column("text_key").to_numpy()[text], "windows": np.ones(len(at), np.int32)}
-                yield repeats._batch(found, repeats.FIELDS)
-
-    schema = repeats.SCHEMA.rsplit(",", 1)[0]
-    windows = texts.join(wanted, ["doc", "text_key"]).select("doc", "text_key", "text", "wanted").mapInArrow(spell, schema)
-    first = windows.groupBy("name", "content").agg(F.min("doc").alias("first_doc"))
-    return windows.join(first, ["name", "content"]).where("doc > first_doc").select("doc", "text_key", "start", "windows")
+def word_sums(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words before each text of a block and prefix sums over the words."""
+    starts, ends, first = tb.word_spans(data, offsets)
+    return first, tb.prefix_sums(tb.word_hashes(data, starts, ends))
 
 
 def remove_repeated_passages(docs: DataFrame, *, length: int = 50, id_column: str = "doc_id",
@@ -116,7 +96,7 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 50, id_column: st
     found = tables.save(repeats.compare_segments(texts, word_units, length, within=False))
     repeated = found.where(F.col("kind") == repeats.REPEATED).select("doc", "text_key", "start", "windows")
     disputed = found.where(F.col("kind") == repeats.DISPUTED)
-    spans = (repeated.union(_repeated_windows(disputed, texts, length)).groupBy("doc", "text_key")
+    spans = (repeated.union(repeats.compare_windows(disputed, texts, word_sums, length, within=False)).groupBy("doc", "text_key")
              .agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -189,3 +189,38 @@ def compare_segments(texts: DataFrame, units: Callable[[np.ndarray, np.ndarray],
 
     return (texts.select("doc", "text_key", "text").mapInArrow(find, SCHEMA).repartition("route")
             .mapInArrow(compare, SCHEMA.rsplit(",", 1)[0]))
+
+
+def disputed_spans(disputed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts with disputed segments, which are listed in the column ``wanted``."""
+    wanted = disputed.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "windows", "name")).alias("wanted"))
+    return texts.join(wanted, ["doc", "text_key"]).select("doc", "text_key", "text", "wanted")
+
+
+def compare_windows(disputed: DataFrame, texts: DataFrame, sums: Callable[[np.ndarray, np.ndarray], tuple], length: int,
+                    within: bool) -> DataFrame:
+    """``doc``, ``text_key``, ``start`` and ``windows`` of the windows in disputed segments that repeat an earlier one.
+
+    ``sums`` gives the units before each text of a block and the prefix sums over them.  Equal windows meet by their
+    content, so segments of a very frequent name spread over all tasks.
+    """
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in tb.text_blocks(batch, "text"):
+                first, prefix = sums(data, offsets)
+                lists = rows.column("wanted")
+                text = np.repeat(np.arange(len(rows)), np.diff(lists.offsets.to_numpy()))
+                start, windows, name = (x.to_numpy() for x in lists.flatten().flatten())
+                text, name = np.repeat(text, windows), np.repeat(name, windows)
+                start = tb.ranges(start, windows)
+                at = start + first[text]
+                yield _batch({"name": name, "content": tb.span_hashes(prefix, at, at + length),
+                              "doc": rows.column("doc").to_numpy()[text], "start": start.astype(np.int32),
+                              "text_key": rows.column("text_key").to_numpy()[text]},
+                             ("name", "content", "doc", "text_key", "start"))
+
+    windows = disputed_spans(disputed, texts).mapInArrow(spell, "name long, content long, doc long, text_key long, start int")
+    place = F.struct("doc", "text_key", "start") if within else F.struct("doc")
+    first = windows.groupBy("name", "content").agg(F.min(place).alias("first"))
+    return (windows.join(first, ["name", "content"]).where(place > F.col("first"))
+            .select("doc", "text_key", "start", F.lit(1).alias("windows")))
