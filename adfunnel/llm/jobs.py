@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import containment, language, line_templates, main_text, packing, quality, simhash
+from adfunnel.llm import (containment, language, line_templates, main_text, packing, quality, recompression, simhash,
+                          suffix_merge)
 from adfunnel.sources.tables import load
 
 
@@ -54,3 +55,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text of every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(load(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier strings of 100 bytes, and a checksum of the rest."""
+    return suffix_merge.remove_repeated_strings(load(spark, tables_dir, "documents")).drop("kept")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 50 words from earlier documents, and a checksum of the rest."""
+    return recompression.remove_repeated_passages(load(spark, tables_dir, "documents")).drop("kept_text")
