@@ -3,8 +3,9 @@
 A text is a sequence of word names that is shortened round by round.  First each run of one name gets a name of its own,
 then neighbouring names of which the left is in one half of all names and the right in the other.  A new name is a hash of
 what it stands for, so it is the same wherever in the corpus the words occur, without a table of names.  Inside equal
-passages the rounds make equal choices, so long repeats share high-level names.  These names are the anchors by which
-passages are brought together, and their windows are then compared word by word through hashes of the whole window.
+passages the rounds make equal choices, so long repeats share high-level names.  These names, verified by the words on
+which they depend, are the anchors by which passages are brought together.  The windows around them are then compared
+through hashes of all their words.
 """
 
 from __future__ import annotations
@@ -71,7 +72,10 @@ def word_units(data: np.ndarray, offsets: np.ndarray) -> repeats.Units:
         names[start[near]] = name[near]
         level[start[near]] = done
     order = (np.uint64(ROUNDS) - level) << np.uint64(61) | tb.mix(names) >> np.uint64(3)
-    return repeats.Units(first, names, order, BEFORE, AFTER, tb.prefix_sums(words))
+    sums = tb.prefix_sums(words)
+    inner = at[BEFORE:len(at) - AFTER + 1]  # every window with this anchor has the words around it too
+    names[inner] = tb.mix(names[inner] + tb.span_hashes(sums, inner - BEFORE, inner + AFTER))
+    return repeats.Units(first, names, order, BEFORE, AFTER, sums)
 
 
 def word_sums(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
