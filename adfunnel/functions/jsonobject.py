@@ -22,6 +22,11 @@ def object_map(text: Column) -> Column:
     return F.from_json(text, OBJECT_MAP)
 
 
+def distinct_key_map(text: Column) -> Column:
+    """The object's entries, NULL also when a key is repeated; safe to edit with ``put`` and ``rename``."""
+    return F.when(F.try_parse_json(text).isNotNull(), object_map(text))
+
+
 def object_error(text: Column) -> Column:
     """NULL for a well-formed JSON object without repeated keys, else the reason."""
     parsed = F.try_parse_json(text)

@@ -46,9 +46,14 @@ def same_minute(a: Column, b: Column) -> Column:
     return same_hour(a, b) & (F.minute(a) == F.minute(b))
 
 
+#: Epoch milliseconds a day inside 0001-01-01 and 9999-12-31, so that no time zone leaves these years.
+FIRST_MILLIS, LAST_MILLIS = -62_135_510_400_000, 253_402_214_400_000
+
+
 def local_time_of_millis(millis: Column, zone: str = "UTC") -> Column:
-    """Wall-clock TIMESTAMP_NTZ in ``zone`` of an epoch in milliseconds."""
-    utc = F.timestamp_add("MILLISECOND", millis, epoch_ntz())
+    """Wall-clock TIMESTAMP_NTZ in ``zone`` of an epoch in milliseconds; NULL outside the years 1 to 9999."""
+    readable = millis.between(FIRST_MILLIS, LAST_MILLIS)
+    utc = F.when(readable, F.timestamp_add("MILLISECOND", F.when(readable, millis), epoch_ntz()))
     if zone.upper() in ("UTC", "Z", "+00:00"):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

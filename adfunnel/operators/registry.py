@@ -44,7 +44,7 @@ def first_activation(installs: DataFrame, registry: DataFrame) -> DataFrame:
 
 def registry_entries(answer: DataFrame) -> DataFrame:
     """Rows to append to the registry for keys ``first_activation`` saw for the first time."""
-    text = format_wallclock(F.col("first_time_active_time"))
+    text = F.col("first_time_active_time").cast("string")
     return answer.filter(F.col("is_new") & usable_key()).select(
         *KEY, text.alias("last_active_time"),
         F.to_json(F.struct(F.lit(INSTALL_EVENT).alias("last_active_event"),

@@ -101,7 +101,7 @@ def conform_game_events(messages: DataFrame, *, game_code: str = "sxg",
                         move_up: Sequence[str] = ("event_name", "record_time", "account_id", "distinct_id", "ip"),
                         rewrites: Sequence[tuple[str, str]] = tuple(GAME_REWRITES)) -> DataFrame:
     """SDK events of one game: renames in order, keys moved up, chained event-name rewrites."""
-    df = messages.withColumn("_m", jo.object_map(F.col("value")))
+    df = messages.withColumn("_m", jo.distinct_key_map(F.col("value")))
     df = _game_steps(df, drop_keys=drop_keys, renames=renames, move_up=list(move_up),
                      rewrite_key="event_name", rewrites=rewrites)
     fields = [("game_code", F.lit(game_code))] + [(k, F.col(f"_top_{k}")) for k in move_up] + \
@@ -111,11 +111,12 @@ def conform_game_events(messages: DataFrame, *, game_code: str = "sxg",
 
 def _epoch_time_error(m: Column, time_key: str) -> Column:
     v = jo.get(m, time_key)
-    return F.when(~jo.is_integer(v), F.lit(f"{time_key} is missing or not an integer"))
+    return (F.when(~jo.is_integer(v), F.lit(f"{time_key} is missing or not an integer"))
+            .when(local_time_of_millis(jo.integer_value(v)).isNull(), F.lit(f"{time_key} is not a readable time")))
 
 
 def _millis_text(v: Column, zone_ms: int) -> Column:
-    millis = jo.integer_value(v) - F.lit(zone_ms)
+    millis = F.try_subtract(jo.integer_value(v), F.lit(zone_ms))
     return F.date_format(local_time_of_millis(millis), "yyyy-MM-dd HH:mm:ss.SSS")
 
 
@@ -129,7 +130,7 @@ def conform_epoch_events(messages: DataFrame, *, time_key: str = "_time", zone_m
                          rewrites: Sequence[tuple[str, str]] = (("role_login", "log_in"),
                                                                ("recharge", "purchase"))) -> DataFrame:
     """Game-server events with an epoch-millisecond time, shifted by ``zone_ms`` and formatted."""
-    df = messages.withColumn("_m0", jo.object_map(F.col("value")))
+    df = messages.withColumn("_m0", jo.distinct_key_map(F.col("value")))
     df = df.withColumn("_m", jo.put(F.col("_m0"), time_key,
                                     jo.as_variant(_millis_text(jo.get(F.col("_m0"), time_key), zone_ms))))
     df = _game_steps(df, drop_keys=drop_keys, renames=renames, move_up=list(move_up),
@@ -141,7 +142,7 @@ def conform_epoch_events(messages: DataFrame, *, time_key: str = "_time", zone_m
 
 def _keyed(messages: DataFrame, *, game_code, account_key, event_key, time_key, drop_keys, device_keys,
            zone_ms: int | None) -> DataFrame:
-    df = messages.withColumn("_m0", jo.object_map(F.col("value")))
+    df = messages.withColumn("_m0", jo.distinct_key_map(F.col("value")))
     df = df.withColumn("_m", jo.drop(F.col("_m0"), drop_keys))
     m = F.col("_m")
     if zone_ms is None:
@@ -289,7 +290,7 @@ def extract_ad_users(messages: DataFrame, *, game_code: str = "sxg",
         event.alias("last_active_event"), record_time.alias("last_active_time"),
         *[jo.get_text(pmap, src).alias(dst) for src, dst in required],
         F.to_json(params).alias("ad_properties"),
-        F.when(is_register, F.to_json(F.create_map(account, account_entry))).alias("account_infos"),
+        F.when(is_register & account.isNotNull(), F.to_json(F.create_map(account, account_entry))).alias("account_infos"),
         F.when(is_register, state).alias("state_properties"),
         F.col("value").alias("last_event_properties"))
 
@@ -317,7 +318,7 @@ EPOCH_FIELDS = ("_time", "get_order_time", "time_stamp")
 def epoch_field_rewrite(value: Column, *, fields: Sequence[str] = EPOCH_FIELDS,
                         shift_ms: int = 8 * 3600 * 1000, zone: str = "UTC") -> tuple[Column, Column]:
     """(message, error) of a raw event text; see ``rewrite_epoch_fields``."""
-    m = jo.object_map(value)
+    m = jo.distinct_key_map(value)
     errors = [jo.object_error(value)]
     out = m
     for name in fields:
@@ -325,7 +326,8 @@ def epoch_field_rewrite(value: Column, *, fields: Sequence[str] = EPOCH_FIELDS,
         missing = v.isNull() | F.is_variant_null(v)
         millis = F.when(missing, F.lit(0).cast("bigint")).otherwise(jo.integer_value(v, quoted=True))
         errors.append(F.when(millis.isNull(), F.lit(f"{name} is not an integer")))
-        text = F.date_format(local_time_of_millis(millis - F.lit(shift_ms), zone), "yyyy-MM-dd HH:mm:ss")
+        text = F.date_format(local_time_of_millis(F.try_subtract(millis, F.lit(shift_ms)), zone), "yyyy-MM-dd HH:mm:ss")
+        errors.append(F.when(text.isNull(), F.lit(f"{name} is not a readable time")))
         out = F.map_concat(jo.drop(out, [name]), F.create_map(F.lit(name), jo.as_variant(text)))
     error = F.coalesce(*errors)
     return F.when(error.isNull(), F.to_json(out)).otherwise(value), error

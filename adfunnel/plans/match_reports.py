@@ -125,7 +125,8 @@ def sdk_ad_user_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizo
     users = extract_ad_users(ingest_raw(load(spark, tables_dir, "sdk_event_log")))
     records = users.select(
         "kafka_partition", "kafka_offset", "game_code", "distinct_id", "account_id", "account_infos", "ad_type",
-        F.lit("1").alias("ad_plat"), F.lit(None).cast("string").alias("ad_time"), "ad_properties",
+        F.lit("1").alias("ad_plat"), F.lit(None).cast("string").alias("ad_time"),
+        F.to_json(F.struct("creative_id", "ad_id", "campaign_id")).alias("ad_properties"),
         "last_active_time", "last_active_event", F.lit(None).cast("string").alias("device_properties"),
         "last_event_properties", "state_properties", F.lit(None).cast("bigint").alias("monitor_id"),
         F.lit(None).cast("string").alias("package_id"))

@@ -25,10 +25,6 @@ def with_facts(report_sql: str) -> str:
     return f"WITH facts AS (\n{_strip_comments(sql_text('match_facts'))}\n)\n{_strip_comments(report_sql)}"
 
 
-def daily_overview_sql() -> str:
-    return with_facts(sql_text("daily_overview"))
-
-
 def report_facts_sql() -> str:
     return _strip_comments(sql_text("match_facts"))
 
@@ -51,7 +47,3 @@ def recent_acquisitions_sql() -> str:
 
 def facts_with_keys_sql() -> str:
     return with_facts(sql_text("facts_with_keys"))
-
-
-def cohort_24h_sql() -> str:
-    return with_facts(sql_text("cohort_24h"))

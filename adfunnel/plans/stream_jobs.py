@@ -36,14 +36,18 @@ def land_click_log(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> D
     run = new_run_dir(spark, "land_click_log")
     landing.land(stream_table(spark, tables_dir, "callback_log"), lambda b: landing.click_rows(b, zone),
                  f"{run}/clicks", f"{run}/checkpoint", ["dt"])
-    return spark.read.parquet(f"{run}/clicks").select("info", "dt")
+    return spark.read.schema("info string, dt string").parquet(f"{run}/clicks").select("info", "dt")
 
 
 def land_event_log(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
     run = new_run_dir(spark, "land_event_log")
-    landing.land(stream_table(spark, tables_dir, "epoch_event_log"), lambda b: landing.event_rows(b, zone),
+    # A folder name can't tell an empty event name from none, so the rows keep the name too.
+    landing.land(stream_table(spark, tables_dir, "epoch_event_log"),
+                 lambda b: landing.event_rows(b, zone).withColumn("name", F.col("eventname")),
                  f"{run}/events", f"{run}/checkpoint", ["date", "eventname"])
-    return spark.read.parquet(f"{run}/events").select("message", "_accountid", "_time", "date", "eventname", "error")
+    columns = "message string, _accountid string, _time string, error string, name string, date string, eventname string"
+    return spark.read.schema(columns).parquet(f"{run}/events").select(
+        "message", "_accountid", "_time", "date", F.col("name").alias("eventname"), "error")
 
 
 def tracking_relay_job(spark: SparkSession, tables_dir: str, appid: str = APP_ID, game_code: str = "ro"):

@@ -25,15 +25,18 @@ MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_time"]
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, *, starting: str = "earliest",
-               starting_timestamp: int | None = None, stream: bool = True) -> DataFrame:
+               starting_timestamp: int | None = None, stream: bool = True,
+               fail_on_lost_offsets: bool = True) -> DataFrame:
     """Read a Kafka topic as a message log (needs the Kafka connector on the classpath).
 
     ``starting`` is "earliest", "latest" or a JSON of per-partition offsets;
     ``starting_timestamp`` (epoch ms) starts every partition at that time.
+    Offsets that expired before they were read stop the job unless
+    ``fail_on_lost_offsets`` is off.
     """
     reader = (spark.readStream if stream else spark.read).format("kafka") \
         .option("kafka.bootstrap.servers", servers).option("subscribe", topic) \
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_lost_offsets).lower())
     if starting_timestamp is not None:
         reader = reader.option("startingTimestamp", str(starting_timestamp))
     else:

@@ -28,10 +28,16 @@ def load_stream(spark: SparkSession, path: str, *, files_per_batch: int | None =
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """A table of ``tables_dir`` read as a stream (its files arrive as micro-batches)."""
-    path = tables_dir.rstrip("/")
-    schema = load(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table of ``tables_dir`` read as a stream (its files arrive as micro-batches).
+
+    A table is one file or a folder of part files.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(load(spark, tables_dir, name).schema)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        path = tables_dir.rstrip("/")
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -45,8 +45,11 @@ WORD_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
                             T.StructField("word", T.StringType()), T.StructField("word_count", T.LongType())])
 
 
-def run_word_count(spark: SparkSession, lines: DataFrame, run_dir: str, watermark: str | None = "1 hour"):
-    """Keeps (window_start, word) counts in a keyed table; counts live in the checkpointed state."""
+def run_word_count(spark: SparkSession, lines: DataFrame, run_dir: str, watermark: str | None = None):
+    """Keeps (window_start, word) counts in a keyed table; counts live in the checkpointed state.
+
+    By default late lines count however late they are.  A ``watermark`` bounds the state and drops later lines.
+    """
     table = KeyedTable(spark, f"{run_dir}/word_counts", ["window_start", "word"], WORD_SCHEMA)
     counts = windowed_counts(lines, watermark=watermark)
     run_batches(counts, lambda batch, _id: table.upsert(batch), f"{run_dir}/checkpoint", output_mode="update")

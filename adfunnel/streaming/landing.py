@@ -64,7 +64,7 @@ def land(stream: DataFrame, shape, path: str, checkpoint: str, partition_by: lis
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (shape(batch).write.mode("overwrite").option("compression", "snappy")
+        (shape(batch).hint("rebalance", *partition_by).write.mode("overwrite").option("compression", "snappy")
          .partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}"))
         _register(spark, table, path, columns_sql, ", ".join(["batch_id", *partition_by]))
 

@@ -45,12 +45,21 @@ class MatchTopicJob:
         self.landed = f"{self.root}/landed"
         self.corrupt_counts: dict[int, int] = {}
 
+    def _answer(self, landed: DataFrame) -> DataFrame:
+        return first_activation(install_rows(landed), self.spark.read.parquet(self.seed_path))
+
     def _facts(self) -> DataFrame:
+        """Facts of the days that the reports cover; the cohort report reaches back without limit."""
+        landed = self.spark.read.parquet(self.landed).drop("batch_id")
+        recent = landed if self.hourly else landed.filter(
+            F.col("stat_day") >= F.lit(fx.horizon_start(self.as_of, self.horizon)))
+        return fx.report_facts(recent.drop("stat_day"), self._answer(landed))
+
+    def _publish(self, mine: DataFrame, batch_id: int) -> None:
+        """Writes a line for every fact of the batch, of whatever day, and for no other."""
         landed = self.spark.read.parquet(self.landed).drop("batch_id")
-        answer = first_activation(install_rows(landed), self.spark.read.parquet(self.seed_path))
-        start = min(fx.horizon_start(self.as_of, self.horizon), fx.horizon_start(self.as_of, 72))
-        recent = landed.filter(F.col("stat_day") >= F.lit(start))
-        return fx.report_facts(recent.drop("stat_day"), answer)
+        relay = fx.report_facts(mine.drop("stat_day"), self._answer(landed))
+        to_lines(relay.select(*fx.FACT_COLUMNS)).write.mode("overwrite").text(f"{self.root}/relay/batch_id={batch_id}")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         records = ingest_json(batch)
@@ -69,14 +78,14 @@ class MatchTopicJob:
         if self.hourly:
             write_hourly_tables(self, facts)
         if self.relay:
-            batch_keys = mine.select("game_code", "distinct_id", "last_active_time", "last_active_event")
-            relay = facts.join(batch_keys.distinct(), ["game_code", "distinct_id", "last_active_time",
-                                                      "last_active_event"], "left_semi")
-            to_lines(relay.select(*fx.FACT_COLUMNS)).write.mode("overwrite").text(
-                f"{self.root}/relay/batch_id={batch_id}")
+            self._publish(mine, batch_id)
 
     def run(self, stream: DataFrame) -> None:
         run_batches(stream, self.handle, f"{self.root}/checkpoint")
+        if self.daily and not hasattr(self, "daily_table"):  # resumed with nothing new
+            self.daily_table = KeyedTable.open(self.spark, f"{self.root}/daily", rp.DAILY_KEY, "stat_day")
+        if self.hourly and not hasattr(self, "hourly_table"):
+            self.hourly_table = KeyedTable.open(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY, "stat_day")
 
 
 def write_hourly_tables(job, facts: DataFrame) -> None:
@@ -127,6 +136,10 @@ class FactStreamJob:
 
     def run(self, stream: DataFrame) -> None:
         run_batches(stream, self.handle, f"{self.root}/checkpoint")
+        if self.daily and not hasattr(self, "table"):  # resumed with nothing new
+            self.table = KeyedTable.open(self.spark, f"{self.root}/daily_groups", rp.DAILY_GROUP, "stat_day")
+        if self.hourly and not hasattr(self, "hourly_table"):
+            self.hourly_table = KeyedTable.open(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY, "stat_day")
 
     def hourly_view(self) -> DataFrame:
         return shared_view(self.hourly_table, with_ad_columns=True)

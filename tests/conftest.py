@@ -1,6 +1,11 @@
 import os
 
 import pytest
+
+# Python workers import the library from the folder that holds it.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+                                            os.environ.get("PYTHONPATH", "")])
+
 from pyspark.sql import SparkSession
 
 

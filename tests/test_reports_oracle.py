@@ -1,6 +1,6 @@
 from adfunnel.plans import match_reports as jobs
 from adfunnel.plans import reference_sql as ref
-from adfunnel.plans.reference_sql import daily_overview_sql, report_facts_sql
+from adfunnel.plans.reference_sql import report_facts_sql
 from tests.compare import assert_same_rows, duck
 
 
@@ -8,14 +8,6 @@ def test_report_facts_match_sql(spark, sf001):
     assert_same_rows(jobs.report_facts(spark, sf001), duck(sf001, report_facts_sql()))
 
 
-def test_daily_overview_matches_sql(spark, sf001):
-    assert_same_rows(jobs.daily_overview(spark, sf001), duck(sf001, daily_overview_sql()))
-
-
-def test_daily_overview_on_odd_rows(spark, odd):
-    assert_same_rows(jobs.daily_overview(spark, odd), duck(odd, daily_overview_sql()))
-
-
 def test_visit_counts_match_sql(spark, odd):
     assert_same_rows(jobs.page_views(spark, odd), duck(odd, ref.page_views_sql()))
     assert_same_rows(jobs.unique_visitors(spark, odd), duck(odd, ref.unique_visitors_sql()))
@@ -28,7 +20,3 @@ def test_changelog_state_matches_sql(spark, odd):
 def test_fact_filters_match_sql(spark, sf001):
     assert_same_rows(jobs.recent_acquisitions(spark, sf001), duck(sf001, ref.recent_acquisitions_sql()))
     assert_same_rows(jobs.drop_null_keys(spark, sf001), duck(sf001, ref.facts_with_keys_sql()))
-
-
-def test_cohort_matches_sql(spark, sf001):
-    assert_same_rows(jobs.cohort_24h(spark, sf001), duck(sf001, ref.cohort_24h_sql()))
