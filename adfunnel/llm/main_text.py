@@ -90,9 +90,14 @@ def tag_weights(pages: list[str]) -> dict[str, float]:
 
 
 def fit_weights(pages: DataFrame, *, html_column: str = "html", sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Learns tag weights from at most ``sample_pages`` pages that mark their article in their own markup."""
-    labelled = pages.select(F.col(html_column).alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    rows = labelled.orderBy(F.xxhash64("html")).limit(sample_pages).collect()
+    """Learns tag weights from at most ``sample_pages`` different pages that mark their article in their own markup.
+
+    Tasks send hashes to choose from, and only the chosen pages themselves.
+    """
+    labelled = (pages.select(F.col(html_column).alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+                .withColumn("hash", F.xxhash64("html")))
+    chosen = [r["hash"] for r in labelled.select("hash").distinct().orderBy("hash").limit(sample_pages).collect()]
+    rows = labelled.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()
     return tag_weights([r["html"] for r in rows])
 
 
