@@ -98,7 +98,7 @@ def cents(amount_text: Column) -> Column:
     return (amount_text.try_cast("double") * F.lit(100)).try_cast("bigint")
 
 
-def _mini_fact_columns(first_time: Column) -> list[Column]:
+def mini_fact_columns(first_time: Column) -> list[Column]:
     ad, state, event, acct = F.col("ad"), F.col("state"), F.col("event"), F.col("acct")
     tencent = F.col("ad_plat") == "2"
     wx = weixin_ad(ad)
@@ -141,8 +141,8 @@ def report_facts(matches: DataFrame, first_activations: DataFrame) -> DataFrame:
     install_first = F.when(~usable_key(), epoch_ntz()).otherwise(F.col("_first"))
     others = parsed.filter(~is_install)
     state_first = parse_wallclock(F.col("state")["first_time_active_time"])
-    return installs.select(*_mini_fact_columns(install_first)).unionByName(
-        others.select(*_mini_fact_columns(state_first)))
+    return installs.select(*mini_fact_columns(install_first)).unionByName(
+        others.select(*mini_fact_columns(state_first)))
 
 
 def horizon_start(as_of: dt.datetime | str | None, hours: float) -> dt.date:
