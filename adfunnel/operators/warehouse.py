@@ -1,8 +1,7 @@
 """Warehouse logs: load, project to unified columns, de-duplicate, retain, sample.
 
-The mini-game and app logs are day-partitioned by ``stat_day``; projections
-pass the stored ``stat_day`` through (it is the day of ``last_active_time``
-by construction), so day filters prune partitions at the scan.
+The mini-game and app logs are partitioned by ``stat_day``, the day of
+``last_active_time``.
 """
 
 from __future__ import annotations
@@ -117,7 +116,7 @@ def _day(day) -> dt.date:
 def last_loaded_copies(unified: DataFrame) -> DataFrame:
     """One row per business event: the latest ``update_at``, then the greatest payload texts.
 
-    A partial aggregate keyed by the event, so copies collapse before the shuffle.
+    Copies collapse in each task before the shuffle; the text columns are sorted for it on both sides.
     """
     order = F.struct("update_at", "ad_properties", "last_event_properties", "state_properties", "account_infos")
     others = [c for c in DEDUP_COLUMNS if c not in EVENT_KEY]

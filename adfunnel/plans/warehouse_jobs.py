@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adfunnel.operators import reports as rp
 from adfunnel.operators import warehouse as wh
+from adfunnel.operators.facts import horizon_start
 from adfunnel.sources.tables import load
 
 DAY = "2025-03-30"
@@ -51,8 +53,12 @@ def latest_ad_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unified_daily_overview(spark: SparkSession, tables_dir: str, as_of="2025-03-31 00:00:00",
                            horizon_hours: float = 120) -> DataFrame:
-    """Daily metrics per client and ad over the de-duplicated events of both clients, amounts in units."""
-    deduped = wh.last_loaded_copies(_unified(spark, tables_dir).filter("ad_uniqid IS NOT NULL"))
+    """Daily metrics per client and ad over the de-duplicated events of both clients, amounts in units.
+
+    Copies of an event have one day, so only the reported days are de-duplicated.
+    """
+    reported = F.col("stat_day") >= F.lit(horizon_start(as_of, horizon_hours))
+    deduped = wh.last_loaded_copies(_unified(spark, tables_dir).filter(F.col("ad_uniqid").isNotNull() & reported))
     return rp.daily_overview(wh.with_role_id(deduped), as_of, horizon_hours, amount_type="double")
 
 
