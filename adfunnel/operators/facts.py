@@ -98,6 +98,11 @@ def cents(amount_text: Column) -> Column:
     return (amount_text.try_cast("double") * F.lit(100)).try_cast("bigint")
 
 
+def paid_cents() -> Column:
+    """The last payment of a parsed record's account; 0 if there is none."""
+    return F.coalesce(cents(F.col("acct")["last_pay_amount"]), F.lit(0).cast("bigint"))
+
+
 def mini_fact_columns(first_time: Column) -> list[Column]:
     ad, state, event, acct = F.col("ad"), F.col("state"), F.col("event"), F.col("acct")
     tencent = F.col("ad_plat") == "2"
@@ -120,7 +125,7 @@ def mini_fact_columns(first_time: Column) -> list[Column]:
         "monitor_id", "package_id",
         parse_wallclock(acct["register_time"]).alias("register_time"),
         parse_wallclock(acct["first_pay_time"]).alias("first_pay_time"),
-        F.coalesce(cents(acct["last_pay_amount"]), F.lit(0).cast("bigint")).alias("last_pay_amount"),
+        paid_cents().alias("last_pay_amount"),
         event["role_id"].alias("role_id"),
         parse_wallclock(state["first_create_game_role_time"]).alias("first_create_game_role_time"),
     ]

@@ -7,6 +7,7 @@ The mini-game and app logs are partitioned by ``stat_day``, the day of
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,28 +114,29 @@ def _day(day) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
 
 
-def last_loaded_copies(unified: DataFrame) -> DataFrame:
+def last_loaded_copies(unified: DataFrame, columns: Sequence[str] = DEDUP_COLUMNS) -> DataFrame:
     """One row per business event: the latest ``update_at``, then the greatest payload texts.
 
+    The event key is always returned, before those of the other ``columns`` that aren't part of it.
+
     Copies collapse in each task before the shuffle; the text columns are sorted for it on both sides.
     """
     order = F.struct("update_at", "ad_properties", "last_event_properties", "state_properties", "account_infos")
-    others = [c for c in DEDUP_COLUMNS if c not in EVENT_KEY]
-    return (unified.groupBy(*EVENT_KEY).agg(F.max_by(F.struct(*others), order).alias("b"))
-            .select(*EVENT_KEY, "b.*").select(*DEDUP_COLUMNS))
+    others = [c for c in columns if c not in EVENT_KEY]
+    return unified.groupBy(*EVENT_KEY).agg(F.max_by(F.struct(*others), order).alias("b")).select(*EVENT_KEY, "b.*")
 
 
 def dedup_events(unified: DataFrame, day) -> DataFrame:
     """The de-duplicated rows of one day (non-null ad_uniqid)."""
     rows = unified.filter(F.col("ad_uniqid").isNotNull() & (F.col("stat_day") == F.lit(_day(day))))
-    return last_loaded_copies(rows)
+    return last_loaded_copies(rows).select(*DEDUP_COLUMNS)
 
 
 def dedup_days(unified: DataFrame, first_day, last_day) -> DataFrame:
     """``dedup_events`` for every day of a range in one job; days are independent, so this is the same."""
     rows = unified.filter(F.col("ad_uniqid").isNotNull()
                           & F.col("stat_day").between(F.lit(_day(first_day)), F.lit(_day(last_day))))
-    return last_loaded_copies(rows)
+    return last_loaded_copies(rows).select(*DEDUP_COLUMNS)
 
 
 def dedup_offsets(app_rows: DataFrame, day) -> DataFrame:
