@@ -43,3 +43,11 @@ def is_json_object(parsed: Column) -> Column:
 def text_map(text: Column) -> Column:
     """A JSON object as map<string,string>; nested values keep their JSON text."""
     return F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+
+
+def parsed_once(**columns: Column) -> Column:
+    """Columns for a ``select`` that are worked out once per row.
+
+    The optimiser copies an expression into every condition on its result; it can't do so past a generator.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -1,9 +1,9 @@
 """Match records to report facts: validity, quarantine, flattening, horizon.
 
-``report_facts`` flattens one mini-game match record into the 24-column fact
-every ad report reads.  Each JSON payload is parsed once into a struct; only
-install rows are joined to first activations, so the rest of the topic never
-takes part in that shuffle.
+A fact is one mini-game match record flattened into the 24 columns that every
+ad report reads.  ``record_facts`` parses the payloads; ``with_first_activation``
+then joins install rows to the first activations, so the rest of the topic
+never takes part in that shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.jsonpath import read_fields, text_map
+from adfunnel.functions.jsonpath import parsed_once, read_fields, text_map
 from adfunnel.functions.timefmt import epoch_ntz, parse_wallclock
 from adfunnel.operators.registry import INSTALL_EVENT, KEY, usable_key
 from adfunnel.sources.messages import ingest_json
@@ -72,13 +72,11 @@ def quarantine_match_messages(messages: DataFrame) -> DataFrame:
 def parse_payloads(matches: DataFrame) -> DataFrame:
     """Adds structs ``ad``, ``state``, ``event`` and ``acct`` (the record's own account entry)."""
     account_entry = F.try_element_at(text_map(F.col("account_infos")), F.col("account_id"))
-    return matches.select(
-        "*",
-        read_fields(F.col("ad_properties"), AD_KEYS).alias("ad"),
-        read_fields(F.col("state_properties"), STATE_KEYS).alias("state"),
-        read_fields(F.col("last_event_properties"), EVENT_KEYS).alias("event"),
-        read_fields(account_entry, ACCOUNT_KEYS).alias("acct"),
-    )
+    return matches.select("*", parsed_once(
+        ad=read_fields(F.col("ad_properties"), AD_KEYS),
+        state=read_fields(F.col("state_properties"), STATE_KEYS),
+        event=read_fields(F.col("last_event_properties"), EVENT_KEYS),
+        acct=read_fields(account_entry, ACCOUNT_KEYS)))
 
 
 def os_family(device_os: Column) -> Column:
@@ -131,23 +129,19 @@ def mini_fact_columns(first_time: Column) -> list[Column]:
     ]
 
 
-def report_facts(matches: DataFrame, first_activations: DataFrame) -> DataFrame:
-    """24-column facts of usable match records.
+def record_facts(matches: DataFrame) -> DataFrame:
+    """24-column facts of ``usable_matches`` rows, with the first activation that the record itself states."""
+    stated = parse_wallclock(F.col("state")["first_time_active_time"])
+    return parse_payloads(matches).select(*mini_fact_columns(stated))
 
-    ``matches`` are ``usable_matches`` rows; ``first_activations`` is the
-    answer of ``first_activation`` for their install rows.  Install rows take
-    the device's first activation from it, all other rows keep the time their
-    state carries.
-    """
-    parsed = parse_payloads(matches)
-    is_install = F.col("last_active_event") == INSTALL_EVENT
+
+def with_first_activation(facts: DataFrame, first_activations: DataFrame) -> DataFrame:
+    """Facts whose install rows have the device's first activation from the answer of ``first_activation``."""
+    is_install = F.coalesce(F.col("last_active_event") == INSTALL_EVENT, F.lit(False))
     answers = first_activations.select(*KEY, F.col("first_time_active_time").alias("_first"))
-    installs = parsed.filter(is_install).join(answers, KEY, "left")
-    install_first = F.when(~usable_key(), epoch_ntz()).otherwise(F.col("_first"))
-    others = parsed.filter(~is_install)
-    state_first = parse_wallclock(F.col("state")["first_time_active_time"])
-    return installs.select(*mini_fact_columns(install_first)).unionByName(
-        others.select(*mini_fact_columns(state_first)))
+    installs = facts.filter(is_install).join(answers, KEY, "left") \
+        .withColumn("first_time_active_time", F.when(~usable_key(), epoch_ntz()).otherwise(F.col("_first")))
+    return installs.select(*FACT_COLUMNS).unionByName(facts.filter(~is_install).select(*FACT_COLUMNS))
 
 
 def horizon_start(as_of: dt.datetime | str | None, hours: float) -> dt.date:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions import jsonobject as jo
+from adfunnel.functions.jsonpath import parsed_once
 from adfunnel.functions.timefmt import local_time_of_millis
 
 IDS = ["kafka_partition", "kafka_offset"]
@@ -315,22 +316,29 @@ def extract_launch_users(messages: DataFrame, *, game_code: str = "sxg",
 EPOCH_FIELDS = ("_time", "get_order_time", "time_stamp")
 
 
-def epoch_field_rewrite(value: Column, *, fields: Sequence[str] = EPOCH_FIELDS,
-                        shift_ms: int = 8 * 3600 * 1000, zone: str = "UTC") -> tuple[Column, Column]:
-    """(message, error) of a raw event text; see ``rewrite_epoch_fields``."""
-    m = jo.distinct_key_map(value)
-    errors = [jo.object_error(value)]
-    out = m
+def with_readable_epochs(messages: DataFrame, *, fields: Sequence[str] = EPOCH_FIELDS,
+                         shift_ms: int = 8 * 3600 * 1000, zone: str = "UTC") -> DataFrame:
+    """``messages`` with the columns ``message`` and ``error`` of ``rewrite_epoch_fields``."""
+    df = messages.select("*", parsed_once(_m=jo.distinct_key_map(F.col("value")), _problem=jo.object_error(F.col("value"))))
+    millis = {}
     for name in fields:
-        v = jo.get(m, name)
+        v = jo.get(F.col("_m"), name)
         missing = v.isNull() | F.is_variant_null(v)
-        millis = F.when(missing, F.lit(0).cast("bigint")).otherwise(jo.integer_value(v, quoted=True))
-        errors.append(F.when(millis.isNull(), F.lit(f"{name} is not an integer")))
-        text = F.date_format(local_time_of_millis(F.try_subtract(millis, F.lit(shift_ms)), zone), "yyyy-MM-dd HH:mm:ss")
-        errors.append(F.when(text.isNull(), F.lit(f"{name} is not a readable time")))
-        out = F.map_concat(jo.drop(out, [name]), F.create_map(F.lit(name), jo.as_variant(text)))
-    error = F.coalesce(*errors)
-    return F.when(error.isNull(), F.to_json(out)).otherwise(value), error
+        millis[name] = F.when(missing, F.lit(0).cast("bigint")).otherwise(jo.integer_value(v, quoted=True))
+    df = df.select("*", parsed_once(_millis=F.struct(*(c.alias(name) for name, c in millis.items()))))
+    texts = {name: F.date_format(local_time_of_millis(F.try_subtract(F.col("_millis")[name], F.lit(shift_ms)), zone),
+                                 "yyyy-MM-dd HH:mm:ss") for name in fields}
+    df = df.select("*", parsed_once(_texts=F.struct(*(c.alias(name) for name, c in texts.items()))))
+    errors, entries = [F.col("_problem")], []
+    for name in fields:
+        text = F.col("_texts")[name]
+        errors.append(F.when(F.col("_millis")[name].isNull(), F.lit(f"{name} is not an integer"))
+                      .when(text.isNull(), F.lit(f"{name} is not a readable time")))
+        entries += [F.lit(name), jo.as_variant(text)]
+    df = df.withColumn("error", F.coalesce(*errors))
+    rewritten = F.to_json(F.map_concat(jo.drop(F.col("_m"), fields), F.create_map(*entries)))
+    return df.withColumn("message", F.when(F.col("error").isNull(), rewritten).otherwise(F.col("value"))) \
+        .drop("_m", "_problem", "_millis", "_texts")
 
 
 def rewrite_epoch_fields(messages: DataFrame, *, fields: Sequence[str] = EPOCH_FIELDS,
@@ -340,8 +348,7 @@ def rewrite_epoch_fields(messages: DataFrame, *, fields: Sequence[str] = EPOCH_F
     A missing field counts as 0 and is added; an integer inside a string is
     read as that integer.  On a bad message ``message`` keeps the raw text.
     """
-    message, error = epoch_field_rewrite(F.col("value"), fields=fields, shift_ms=shift_ms, zone=zone)
-    return messages.select(*IDS, message.alias("message"), error.alias("error"))
+    return with_readable_epochs(messages, fields=fields, shift_ms=shift_ms, zone=zone).select(*IDS, "message", "error")
 
 
 def pack_json_records(rows: DataFrame, *, time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.jsonpath import read_fields, text_map
+from adfunnel.functions.jsonpath import read_fields
 from adfunnel.functions.timefmt import integer_text, parse_wallclock
-from adfunnel.operators.facts import ACCOUNT_KEYS, AD_KEYS, EVENT_KEYS, STATE_KEYS, os_family, weixin_ad
+from adfunnel.operators.facts import os_family, parse_payloads, weixin_ad
 from adfunnel.sources.messages import MATCH_FIELDS, ingest_json
 
 LOG_COLUMNS = MATCH_FIELDS + ["stat_day", "update_at", "kafka_event_time", "kafka_partition", "kafka_offset"]
@@ -60,11 +60,7 @@ def _valid_log_rows(log: DataFrame) -> DataFrame:
 
 
 def _parsed(log: DataFrame) -> DataFrame:
-    account_entry = F.try_element_at(text_map(F.col("account_infos")), F.col("account_id"))
-    return log.select("*", read_fields(F.col("ad_properties"), AD_KEYS).alias("_ad"),
-                      read_fields(F.col("state_properties"), STATE_KEYS).alias("_state"),
-                      read_fields(F.col("last_event_properties"), EVENT_KEYS).alias("_event"),
-                      read_fields(account_entry, ACCOUNT_KEYS).alias("_acct"))
+    return parse_payloads(log).withColumnsRenamed({"ad": "_ad", "state": "_state", "event": "_event", "acct": "_acct"})
 
 
 def _unified(ad_uniqid: Column, ad_id: Column, adcreative_id: Column, client: str, device_os: Column,

@@ -31,25 +31,29 @@ def usable(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return fx.usable_matches(ingest_json(match_messages(spark, tables_dir, **kw)))
 
 
-def seeded_registry(spark: SparkSession, tables_dir: str, run_dir: str, *, from_changelog: bool = False):
-    registry = ActivationRegistry(spark, f"{run_dir}/registry")
-    if from_changelog:
-        registry.seed(apply_changelog(load(spark, tables_dir, "registry_changes")))
-    else:
-        registry.seed(load(spark, tables_dir, "install_registry"))
-    return registry
+def known_registry(spark: SparkSession, tables_dir: str, run_dir: str, *, from_changelog: bool = False):
+    """The activation registry as it is, with the folder for devices that this run stores."""
+    known = apply_changelog(load(spark, tables_dir, "registry_changes")) if from_changelog \
+        else load(spark, tables_dir, "install_registry")
+    return ActivationRegistry(spark, f"{run_dir}/registry", known)
 
 
 def facts_of(spark: SparkSession, matches: DataFrame, registry: ActivationRegistry, run_dir: str) -> DataFrame:
-    """Report facts of usable matches; new devices are stored in ``registry``."""
-    answer = registry.resolve(install_rows(matches), run_dir)
-    return fx.report_facts(matches, answer)
+    """Report facts of usable matches; new devices are stored in ``registry``.
+
+    Messages are parsed once, into narrow facts of which reports read the columns they need.  The log is in order of arrival,
+    so the files' own statistics let a report skip days that it doesn't cover.
+    """
+    parsed = fx.record_facts(matches)
+    parsed.write.parquet(f"{run_dir}/facts")
+    facts = spark.read.schema(parsed.schema).parquet(f"{run_dir}/facts")
+    return fx.with_first_activation(facts, registry.resolve(install_rows(facts), run_dir))
 
 
 def report_facts(spark: SparkSession, tables_dir: str, *, one_copy_per_offset: bool = False) -> DataFrame:
     run = new_run_dir(spark, "report_facts")
     matches = usable(spark, tables_dir, one_copy_per_offset=one_copy_per_offset)
-    return facts_of(spark, matches, seeded_registry(spark, tables_dir, run), run)
+    return facts_of(spark, matches, known_registry(spark, tables_dir, run), run)
 
 
 def ingest_match_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def quarantine_match_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def first_activation(spark: SparkSession, tables_dir: str, *, from_changelog: bool = False) -> DataFrame:
     run = new_run_dir(spark, "first_activation")
-    registry = seeded_registry(spark, tables_dir, run, from_changelog=from_changelog)
+    registry = known_registry(spark, tables_dir, run, from_changelog=from_changelog)
     return registry.resolve(install_rows(usable(spark, tables_dir)), run)
 
 
@@ -131,7 +135,7 @@ def sdk_ad_user_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizo
         "last_event_properties", "state_properties", F.lit(None).cast("bigint").alias("monitor_id"),
         F.lit(None).cast("string").alias("package_id"))
     run = new_run_dir(spark, "sdk_ad_user_report")
-    facts = facts_of(spark, fx.usable_matches(records), seeded_registry(spark, tables_dir, run), run)
+    facts = facts_of(spark, fx.usable_matches(records), known_registry(spark, tables_dir, run), run)
     return rp.daily_overview(facts, as_of, horizon_hours)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +12,22 @@ from adfunnel.sinks.keyed import read_if_exists
 
 
 class ActivationRegistry:
-    """Stored first activations; rows are only ever added, never changed."""
+    """Stored first activations; rows are only ever added, never changed.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    ``known`` are rows kept elsewhere, such as the registry's own table.  They are read in place, and ``path`` holds only the
+    devices stored here.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, known: DataFrame | None = None):
+        self.spark, self.path, self.known = spark, path.rstrip("/"), known
 
     def seed(self, rows: DataFrame) -> None:
-        """Load an existing registry (a table or a changelog's current state) once."""
-        if read_if_exists(self.spark, self.path) is None:
-            rows.select(*REGISTRY_COLUMNS).write.mode("errorifexists").parquet(self.path)
+        """Names the rows that the registry starts from."""
+        self.known = rows
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*REGISTRY_COLUMNS)
+        parts = [rows.select(*REGISTRY_COLUMNS) for rows in (self.known, read_if_exists(self.spark, self.path)) if rows is not None]
+        return reduce(DataFrame.union, parts)
 
     def resolve(self, installs: DataFrame, stage_dir: str) -> DataFrame:
         """First activation of every install key, then store the keys seen for the first time.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.functions.jsonpath import is_json_object, read_object
+from adfunnel.functions.jsonpath import is_json_object, parsed_once, read_object
 from adfunnel.functions.timefmt import integer_text
 
 # The fifteen top-level fields of a match record, in their published order.
@@ -65,7 +65,7 @@ def ingest_json(messages: DataFrame, *, keep_value: bool = False) -> DataFrame:
     """
     rec = read_object(F.col("value"), MATCH_FIELDS)
     extra = ["value"] if keep_value else []
-    parsed = messages.select(*MESSAGE_COLUMNS, *extra, rec.alias("r"))
+    parsed = messages.select(*MESSAGE_COLUMNS, *extra, parsed_once(r=rec))
     ok = is_json_object(F.col("r"))
     cols = []
     for name in MATCH_FIELDS:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.functions.jsonpath import is_json_object, read_object
+from adfunnel.functions.jsonpath import is_json_object, parsed_once, read_object
 from adfunnel.functions.timefmt import local_time_of_seconds
-from adfunnel.operators.shaping import epoch_field_rewrite
+from adfunnel.operators.shaping import with_readable_epochs
 from adfunnel.streaming.runner import run_batches
 
 
@@ -34,9 +34,8 @@ def event_rows(messages: DataFrame, zone: str = "UTC", shift_ms: int = 8 * 3600
 
     ``_time`` and ``date`` use the epoch second of ``$._time`` without the shift.
     """
-    message, error = epoch_field_rewrite(F.col("value"), shift_ms=shift_ms, zone=zone)
     rec = read_object(F.col("value"), ["_accountid", "_eventname", "_time"])
-    df = messages.select(message.alias("message"), error.alias("error"), rec.alias("r"))
+    df = with_readable_epochs(messages, shift_ms=shift_ms, zone=zone).select("message", "error", parsed_once(r=rec))
     head = F.substring(F.col("r")["_time"], 1, 10)
     secs = F.when(head.rlike(r"^-?\d+$"), head.try_cast("bigint"))
     time_text = F.date_format(local_time_of_seconds(secs, zone), "yyyy-MM-dd HH:mm:ss")

@@ -1,9 +1,9 @@
 """Streaming jobs from the match topic (and the typed fact relay) to keyed report tables.
 
-Every micro-batch lands its usable match records under its own
+Every micro-batch lands the facts of its usable match records under its own
 ``batch_id`` folder (overwritten on replay), stores devices seen for the first
 time in the activation registry, and then recomputes the reports for the days
-inside the horizon from the landed records, reading only those day partitions.
+inside the horizon from the landed facts, reading only those day partitions.
 First activations for the reports are taken against the registry as it
 stood when the job started plus the earliest landed install of each new
 device, so any split of the topic into batches, a restart or a replay gives
@@ -40,8 +40,7 @@ class MatchTopicJob:
         self.seed_path = f"{self.root}/registry_at_start"
         if read_if_exists(spark, self.seed_path) is None:
             seed_registry.write.parquet(self.seed_path)
-        self.registry = ActivationRegistry(spark, f"{self.root}/registry")
-        self.registry.seed(spark.read.parquet(self.seed_path))
+        self.registry = ActivationRegistry(spark, f"{self.root}/registry", spark.read.parquet(self.seed_path))
         self.landed = f"{self.root}/landed"
         self.corrupt_counts: dict[int, int] = {}
 
@@ -53,19 +52,19 @@ class MatchTopicJob:
         landed = self.spark.read.parquet(self.landed).drop("batch_id")
         recent = landed if self.hourly else landed.filter(
             F.col("stat_day") >= F.lit(fx.horizon_start(self.as_of, self.horizon)))
-        return fx.report_facts(recent.drop("stat_day"), self._answer(landed))
+        return fx.with_first_activation(recent, self._answer(landed))
 
     def _publish(self, mine: DataFrame, batch_id: int) -> None:
         """Writes a line for every fact of the batch, of whatever day, and for no other."""
         landed = self.spark.read.parquet(self.landed).drop("batch_id")
-        relay = fx.report_facts(mine.drop("stat_day"), self._answer(landed))
-        to_lines(relay.select(*fx.FACT_COLUMNS)).write.mode("overwrite").text(f"{self.root}/relay/batch_id={batch_id}")
+        relay = fx.with_first_activation(mine, self._answer(landed))
+        to_lines(relay).write.mode("overwrite").text(f"{self.root}/relay/batch_id={batch_id}")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         records = ingest_json(batch)
         self.corrupt_counts[batch_id] = records.filter("corrupt").count()
-        usable = fx.usable_matches(records).withColumn("stat_day", F.to_date("last_active_time"))
-        usable.write.mode("overwrite").partitionBy("stat_day").parquet(f"{self.landed}/batch_id={batch_id}")
+        facts = fx.record_facts(fx.usable_matches(records))
+        facts.write.mode("overwrite").partitionBy("stat_day").parquet(f"{self.landed}/batch_id={batch_id}")
         mine = self.spark.read.parquet(f"{self.landed}/batch_id={batch_id}")
         self.registry.resolve(install_rows(mine), f"{self.root}/stage/{batch_id}-{uuid.uuid4().hex[:6]}")
         facts_path = f"{self.root}/facts/{batch_id}-{uuid.uuid4().hex[:6]}"
@@ -150,8 +149,7 @@ class FirstSeenJob:
 
     def __init__(self, spark: SparkSession, run_dir: str, seed_registry: DataFrame):
         self.spark, self.root = spark, run_dir.rstrip("/")
-        self.registry = ActivationRegistry(spark, f"{self.root}/registry")
-        self.registry.seed(seed_registry)
+        self.registry = ActivationRegistry(spark, f"{self.root}/registry", seed_registry)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         installs = install_rows(fx.usable_matches(ingest_json(batch)))
