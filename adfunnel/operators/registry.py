@@ -51,6 +51,13 @@ def registry_entries(answer: DataFrame) -> DataFrame:
                            text.alias("last_active_time"))).alias("jsonstr"))
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change with the highest ``seq`` of every key; rows as ``fold_changelog`` returns them."""
+    latest = F.max_by(F.struct("op", "last_active_time", "jsonstr"), F.col("seq"))
+    return (changes.groupBy(*KEY).agg(latest.alias("l"), F.max("seq").alias("seq"))
+            .select(*KEY, "l.op", "seq", "l.last_active_time", "l.jsonstr"))
+
+
 def fold_changelog(changes: DataFrame) -> DataFrame:
     """Latest change per key, delete markers included: (key, op, seq, last_active_time, jsonstr).
 
@@ -59,15 +66,9 @@ def fold_changelog(changes: DataFrame) -> DataFrame:
     late update never revives a deleted key and replays change nothing.
     """
     image = F.coalesce(F.col("after"), F.col("before"))
-    keyed = changes.select(
-        image["game_code"].alias("game_code"), image["distinct_id"].alias("distinct_id"),
-        F.col("seq"), F.col("op"),
-        F.col("after")["last_active_time"].alias("last_active_time"),
-        F.col("after")["jsonstr"].alias("jsonstr"))
-    latest = F.max_by(F.struct("op", "last_active_time", "jsonstr"), F.col("seq"))
-    return (keyed.groupBy(*KEY)
-            .agg(latest.alias("l"), F.max("seq").alias("seq"))
-            .select(*KEY, "l.op", "seq", "l.last_active_time", "l.jsonstr"))
+    return latest_changes(changes.select(
+        image["game_code"].alias("game_code"), image["distinct_id"].alias("distinct_id"), "seq", "op",
+        F.col("after")["last_active_time"].alias("last_active_time"), F.col("after")["jsonstr"].alias("jsonstr")))
 
 
 def current_state(folded: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import facts as fx
 from adfunnel.operators import reports as rp
-from adfunnel.operators.registry import apply_changelog
+from adfunnel.operators.registry import apply_changelog, current_state, fold_changelog, latest_changes
 from adfunnel.sinks.registry_store import ActivationRegistry, install_rows
 from adfunnel.sources.messages import ingest_json
 from adfunnel.sources.tables import load
@@ -117,8 +117,16 @@ def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.unique_visitors(load(spark, tables_dir, "visit_log"))
 
 
-def apply_registry_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return apply_changelog(load(spark, tables_dir, "registry_changes"))
+def apply_registry_changelog(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The registry's current state after the changes of this run and of earlier ones with the same ``state_dir``.
+
+    A run adds the latest change of each key to the kept state, delete markers included.  The highest ``seq`` counts, so
+    parts of the changelog may come in any order and more than once.
+    """
+    path = state_dir or f"{new_run_dir(spark, 'changelog')}/state"
+    latest = fold_changelog(load(spark, tables_dir, "registry_changes"))
+    latest.write.mode("append").parquet(path)
+    return current_state(latest_changes(spark.read.schema(latest.schema).parquet(path)))
 
 
 def sdk_ad_user_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizon_hours: float = 120) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from adfunnel.operators import reports as rp
 from adfunnel.operators import warehouse as wh
 from adfunnel.operators.facts import horizon_start
+from adfunnel.sinks.day_table import DayTable
 from adfunnel.sources.tables import load
+from adfunnel.workspace import new_run_dir
 
 DAY = "2025-03-30"
 
@@ -35,12 +37,21 @@ def unified_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _unified(spark, tables_dir)
 
 
-def dedup_events(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
-    return wh.dedup_events(_unified(spark, tables_dir), day)
+def _replaced_day(spark: SparkSession, job: str, rows: DataFrame, day, table_dir: str | None) -> DataFrame:
+    table = DayTable(spark, table_dir or f"{new_run_dir(spark, job)}/table", rows.schema)
+    table.replace_day(rows, day)
+    return table.read().where(F.col("stat_day") == F.lit(day).cast("date"))
 
 
-def dedup_offsets(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
-    return wh.dedup_offsets(wh.app_events(load(spark, tables_dir, "app_match_log"), keep_kafka=True), day)
+def dedup_events(spark: SparkSession, tables_dir: str, day=DAY, table_dir: str | None = None) -> DataFrame:
+    """The day's events without copies, as written to that day of the table in ``table_dir`` (a new one by default)."""
+    return _replaced_day(spark, "dedup_events", wh.dedup_events(_unified(spark, tables_dir), day), day, table_dir)
+
+
+def dedup_offsets(spark: SparkSession, tables_dir: str, day=DAY, table_dir: str | None = None) -> DataFrame:
+    """The day's app messages, each once, as written to that day of the table in ``table_dir`` (a new one by default)."""
+    rows = wh.dedup_offsets(wh.app_events(load(spark, tables_dir, "app_match_log"), keep_kafka=True), day)
+    return _replaced_day(spark, "dedup_offsets", rows, day, table_dir)
 
 
 def retain_days(spark: SparkSession, tables_dir: str, as_of_day=DAY, keep_days: int = 31) -> DataFrame:
@@ -63,8 +74,14 @@ def unified_daily_overview(spark: SparkSession, tables_dir: str, as_of="2025-03-
 
 
 def warehouse_daily_job(spark: SparkSession, tables_dir: str, first_day="2025-03-03", last_day=DAY,
-                        keep_days: int = 31) -> DataFrame:
-    """The retained de-duplicated table after de-duplicating each day from first_day to last_day."""
+                        keep_days: int = 31, table_dir: str | None = None) -> DataFrame:
+    """The de-duplicated table after replacing each day from first_day to last_day, without days past retention.
+
+    Days don't depend on each other, so one job de-duplicates all that are due.
+    """
     last = dt.date.fromisoformat(str(last_day))
-    start = max(dt.date.fromisoformat(str(first_day)), last - dt.timedelta(days=keep_days))
-    return wh.dedup_days(_unified(spark, tables_dir), start, last)
+    oldest = last - dt.timedelta(days=keep_days)
+    rows = wh.dedup_days(_unified(spark, tables_dir), max(dt.date.fromisoformat(str(first_day)), oldest), last)
+    table = DayTable(spark, table_dir or f"{new_run_dir(spark, 'warehouse')}/table", rows.schema)
+    table.replace_days(rows)
+    return table.read().where(F.col("stat_day").between(F.lit(oldest), F.lit(last)))
