@@ -1,7 +1,8 @@
 """Streaming jobs over the input tables, run until the available messages are processed.
 
-Each job reads its table as a stream, keeps its checkpoint in a fresh run
-folder of the workspace and returns the table it maintains.
+Each job reads its table as a stream, keeps its checkpoint in a run folder
+and returns the table it maintains.  The folder is a fresh one of the workspace
+unless a job is given that of an earlier run, from which it then goes on.
 """
 
 from __future__ import annotations
@@ -65,24 +66,24 @@ def tracking_relay_job(spark: SparkSession, tables_dir: str, appid: str = APP_ID
     return spark.read.parquet(f"{run}/rows").drop("batch_id")
 
 
-def _match_job(spark, tables_dir, name, **kw) -> MatchTopicJob:
-    run = new_run_dir(spark, name)
+def _match_job(spark, tables_dir, name, run_dir, **kw) -> MatchTopicJob:
+    run = run_dir or new_run_dir(spark, name)
     job = MatchTopicJob(spark, run, load(spark, tables_dir, "install_registry"), as_of=AS_OF, **kw)
     job.run(stream_table(spark, tables_dir, "match_topic"))
     return job
 
 
-def daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _match_job(spark, tables_dir, "daily_report", daily=True, relay=True).daily_table.read()
+def daily_report_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    return _match_job(spark, tables_dir, "daily_report", run_dir, daily=True, relay=True).daily_table.read()
 
 
-def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Daily report, hourly report and fact relay fed from one read of the topic; returns the daily table."""
-    return _match_job(spark, tables_dir, "fan_out", daily=True, hourly=True, relay=True).daily_table.read()
+    return _match_job(spark, tables_dir, "fan_out", run_dir, daily=True, hourly=True, relay=True).daily_table.read()
 
 
-def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "first_seen")
+def stream_first_seen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "first_seen")
     job = FirstSeenJob(spark, run, load(spark, tables_dir, "install_registry"))
     job.run(stream_table(spark, tables_dir, "match_topic"))
     return job.registry.read()

@@ -3,6 +3,8 @@ import tempfile
 
 from adfunnel.operators import reports as rp
 from adfunnel.plans.match_reports import report_facts
+from adfunnel.plans.stream_jobs import daily_report_job
+from adfunnel.sources.tables import load
 from adfunnel.streaming.counters import run_word_count, windowed_counts
 from adfunnel.streaming.match_jobs import FactStreamJob
 from tests.compare import assert_same_rows
@@ -40,3 +42,16 @@ def test_word_counts_across_batches(spark):
     assert got == {(0, "a"): 3, (0, "b"): 1, (0, ""): 2, (5, "A\tb"): 1}
     batch = windowed_counts(spark.read.parquet(f"{root}/lines"))
     assert batch.count() == len(got)
+
+
+def test_daily_report_job_goes_on_where_it_stopped(spark, odd, tmp_path):
+    topic = load(spark, odd, "match_topic")
+    load(spark, odd, "install_registry").write.parquet(f"{tmp_path}/install_registry.parquet")
+    for part in (0, 1):
+        topic.where(f"pmod(kafka_offset, 2) = {part}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/match_topic.parquet")
+        daily_report_job(spark, str(tmp_path), f"{tmp_path}/job")
+    expected = rp.pick_per_key(rp.daily_overview(report_facts(spark, odd), AS_OF), rp.DAILY_KEY)
+    for _ in range(2):  # the second time with nothing new
+        got = daily_report_job(spark, str(tmp_path), f"{tmp_path}/job").select(*expected.columns)
+        assert_same_rows(got, expected.toPandas())
+    assert spark.read.text(f"{tmp_path}/job/relay").count() == report_facts(spark, odd).count()
