@@ -42,6 +42,8 @@ class MatchTopicJob:
             seed_registry.write.parquet(self.seed_path)
         self.registry = ActivationRegistry(spark, f"{self.root}/registry", spark.read.parquet(self.seed_path))
         self.landed = f"{self.root}/landed"
+        self.daily_table: KeyedTable | None = None
+        self.hourly_table: KeyedTable | None = None
         self.corrupt_counts: dict[int, int] = {}
 
     def _answer(self, landed: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ class MatchTopicJob:
         facts = self.spark.read.parquet(facts_path)
         if self.daily:
             report = fx.drop_null_keys(rp.daily_overview(facts, self.as_of, self.horizon))
-            self.daily_table = daily_table(self.spark, f"{self.root}/daily", report)
+            self.daily_table = self.daily_table or daily_table(self.spark, f"{self.root}/daily", report)
             upsert_daily(self.daily_table, report)
         if self.hourly:
             write_hourly_tables(self, facts)
@@ -81,17 +83,17 @@ class MatchTopicJob:
 
     def run(self, stream: DataFrame) -> None:
         run_batches(stream, self.handle, f"{self.root}/checkpoint")
-        if self.daily and not hasattr(self, "daily_table"):  # resumed with nothing new
+        if self.daily and not self.daily_table:  # resumed with nothing new
             self.daily_table = KeyedTable.open(self.spark, f"{self.root}/daily", rp.DAILY_KEY, "stat_day")
-        if self.hourly and not hasattr(self, "hourly_table"):
+        if self.hourly and not self.hourly_table:
             self.hourly_table = KeyedTable.open(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY, "stat_day")
 
 
 def write_hourly_tables(job, facts: DataFrame) -> None:
     hourly = fx.drop_null_keys(rp.hourly_overview(facts, job.as_of))
     cohort = fx.drop_null_keys(rp.cohort_24h(facts, job.as_of))
-    job.hourly_table = KeyedTable(job.spark, f"{job.root}/hourly", rp.HOURLY_KEY,
-                                  shared_hourly_schema(hourly, cohort), partition_by="stat_day")
+    job.hourly_table = job.hourly_table or KeyedTable(job.spark, f"{job.root}/hourly", rp.HOURLY_KEY,
+                                                      shared_hourly_schema(hourly, cohort), partition_by="stat_day")
     write_hourly_side(job.hourly_table, hourly)
     write_cohort_side(job.hourly_table, cohort)
 
@@ -108,6 +110,8 @@ class FactStreamJob:
         self.spark, self.root, self.as_of, self.horizon = spark, run_dir.rstrip("/"), as_of, horizon_hours
         self.daily, self.hourly = daily, hourly
         self.landed = f"{self.root}/facts"
+        self.table: KeyedTable | None = None
+        self.hourly_table: KeyedTable | None = None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("stat_day").parquet(f"{self.landed}/batch_id={batch_id}")
@@ -119,25 +123,25 @@ class FactStreamJob:
         if self.daily and days:
             touched = landed.filter(F.col("stat_day").isin(days))
             report = rp.daily_overview(touched, self.as_of, self.horizon)
-            self.table = KeyedTable(self.spark, f"{self.root}/daily_groups", rp.DAILY_GROUP, report.schema,
-                                    partition_by="stat_day")
-            self.table.replace_partitions(report, days)
+            self.table = self.table or KeyedTable(self.spark, f"{self.root}/daily_groups", rp.DAILY_GROUP, report.schema,
+                                                  partition_by="stat_day")
+            self.table.replace_partitions(report)
         if self.hourly and (days or cohort_days):
             hourly_rows = landed.filter(F.col("stat_day").isin(days)) if days else landed.limit(0)
             cohort_rows = landed.filter(F.to_date("first_time_active_time").isin(cohort_days)) \
                 if cohort_days else landed.limit(0)
             hourly = fx.drop_null_keys(rp.hourly_overview(hourly_rows, self.as_of))
             cohort = fx.drop_null_keys(rp.cohort_24h(cohort_rows, self.as_of))
-            self.hourly_table = KeyedTable(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY,
-                                           shared_hourly_schema(hourly, cohort), partition_by="stat_day")
+            self.hourly_table = self.hourly_table or KeyedTable(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY,
+                                                                shared_hourly_schema(hourly, cohort), partition_by="stat_day")
             write_hourly_side(self.hourly_table, hourly)
             write_cohort_side(self.hourly_table, cohort)
 
     def run(self, stream: DataFrame) -> None:
         run_batches(stream, self.handle, f"{self.root}/checkpoint")
-        if self.daily and not hasattr(self, "table"):  # resumed with nothing new
+        if self.daily and not self.table:  # resumed with nothing new
             self.table = KeyedTable.open(self.spark, f"{self.root}/daily_groups", rp.DAILY_GROUP, "stat_day")
-        if self.hourly and not hasattr(self, "hourly_table"):
+        if self.hourly and not self.hourly_table:
             self.hourly_table = KeyedTable.open(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY, "stat_day")
 
     def hourly_view(self) -> DataFrame:
