@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.jsonpath import read_fields
@@ -36,12 +36,16 @@ EVENT_KEY = ["game_code", "distinct_id", "account_id", "last_active_time", "last
 KAFKA_COLUMNS = ["kafka_event_time", "kafka_partition", "kafka_offset"]
 
 
-def load_match_log(messages: DataFrame) -> DataFrame:
+def load_match_log(messages: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Rows of the day-partitioned match log; messages that are not JSON objects are rejected.
 
-    ``update_at`` is the message's append time, so reloading agrees.
+    ``update_at`` is the message's append time, so reloading agrees.  ``counts`` receives the numbers of ``loaded`` and
+    ``rejected`` messages when the rows are written.
     """
-    rec = ingest_json(messages).filter(~F.col("corrupt"))
+    rec = ingest_json(messages)
+    if counts:
+        rec = rec.observe(counts, F.count_if(~F.col("corrupt")).alias("loaded"), F.count_if("corrupt").alias("rejected"))
+    rec = rec.filter(~F.col("corrupt"))
     t = parse_wallclock(F.col("last_active_time"))
     return rec.select(
         *[(parse_wallclock(F.col(c)) if c in ("ad_time", "last_active_time") else F.col(c)).alias(c)
@@ -144,13 +148,26 @@ def dedup_offsets(app_rows: DataFrame, day) -> DataFrame:
     return rows.groupBy(*key).agg(best.alias("b")).select(*key, "b.*").select(*rows.columns)
 
 
-def retain_days(log: DataFrame, as_of_day, keep_days: int = 31) -> DataFrame:
-    """Rows whose day lies from ``as_of_day − keep_days`` through ``as_of_day + 3``."""
+def retained_range(as_of_day, keep_days: int = 31) -> tuple[dt.date, dt.date]:
+    """First and last day kept: ``as_of_day − keep_days`` and ``as_of_day + 3``."""
     day = _day(as_of_day)
-    start, end = day - dt.timedelta(days=keep_days), day + dt.timedelta(days=3)
+    return day - dt.timedelta(days=keep_days), day + dt.timedelta(days=3)
+
+
+def retain_days(log: DataFrame, as_of_day, keep_days: int = 31) -> DataFrame:
+    """Rows whose day lies in the retained range; those without a day are dropped."""
+    start, end = retained_range(as_of_day, keep_days)
     return log.filter(F.col("stat_day").between(F.lit(start), F.lit(end)))
 
 
+def drop_expired_days(spark: SparkSession, table: str, first_day: dt.date, last_day: dt.date) -> None:
+    """Drops the ``stat_day`` partitions of a catalog table outside a range; files of an external table stay."""
+    days = [row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    for day in days:
+        if not str(first_day) <= day <= str(last_day):
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION (stat_day = DATE'{day}')")
+
+
 def latest_ad_sample(unified: DataFrame) -> DataFrame:
     """The newest ad parameters per (game, client, network): latest time, then load, then text."""
     rows = unified.filter(F.col("ad_plat").isNotNull() & (F.col("ad_plat") != ""))

@@ -7,7 +7,7 @@ unless a job is given that of an earlier run, from which it then goes on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import tracking as tr
@@ -112,16 +112,24 @@ def hourly_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.hourly_view()
 
 
-def load_match_log_stream(spark: SparkSession, tables_dir: str, max_errors: int = 1000) -> DataFrame:
-    """The match log loaded batch by batch, day-partitioned; a batch over the error budget stops the load."""
-    run = new_run_dir(spark, "load_match_log")
+def load_match_log_stream(spark: SparkSession, tables_dir: str, max_errors: int = 1000,
+                          run_dir: str | None = None) -> DataFrame:
+    """The match log loaded batch by batch, partitioned by day.
+
+    The table ``batches`` in the run folder says how many messages each batch loaded and rejected.  A batch over the error
+    budget stops the load and isn't entered there, and only rows of entered batches are returned.
+    """
+    run = run_dir or new_run_dir(spark, "load_match_log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded = load_match_log(batch)
-        loaded.write.mode("overwrite").partitionBy("stat_day").parquet(f"{run}/log/batch_id={batch_id}")
-        rejected = batch.count() - spark.read.parquet(f"{run}/log/batch_id={batch_id}").count()
+        counts = Observation()
+        (load_match_log(batch, counts).write.mode("overwrite").partitionBy("stat_day").parquet(f"{run}/log/batch_id={batch_id}"))
+        loaded, rejected = counts.get["loaded"], counts.get["rejected"]
         if rejected > max_errors:
             raise RuntimeError(f"load batch {batch_id} rejected {rejected} messages, over the budget of {max_errors}")
+        spark.createDataFrame([(loaded, rejected)], "loaded long, rejected long") \
+            .write.mode("overwrite").parquet(f"{run}/batches/batch_id={batch_id}")
 
     run_batches(stream_table(spark, tables_dir, "match_topic"), handle, f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/log").select(*LOG_COLUMNS)
+    entered = spark.read.parquet(f"{run}/batches").select("batch_id")
+    return spark.read.parquet(f"{run}/log").join(entered, "batch_id", "left_semi").select(*LOG_COLUMNS)

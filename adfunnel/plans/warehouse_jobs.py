@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from adfunnel.sources.tables import load
 from adfunnel.workspace import new_run_dir
 
 DAY = "2025-03-30"
+ACCOUNT_BUCKETS = 32
 
 
 def load_match_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +56,26 @@ def dedup_offsets(spark: SparkSession, tables_dir: str, day=DAY, table_dir: str
     return _replaced_day(spark, "dedup_offsets", rows, day, table_dir)
 
 
-def retain_days(spark: SparkSession, tables_dir: str, as_of_day=DAY, keep_days: int = 31) -> DataFrame:
-    return wh.retain_days(load(spark, tables_dir, "app_match_log"), as_of_day, keep_days)
+def retain_days(spark: SparkSession, tables_dir: str, as_of_day=DAY, keep_days: int = 31,
+                table: str | None = None) -> DataFrame:
+    """The app log as a catalog table of day partitions with 32 buckets by account, without expired days.
+
+    Naming the ``table`` of an earlier run replaces the days that the log has and drops those that have expired since.  The
+    table is external: its expired partitions leave the catalog, and their files are left to the storage's own lifecycle.
+    """
+    log = load(spark, tables_dir, "app_match_log")
+    rows = wh.retain_days(log, as_of_day, keep_days)
+    # One task writes a bucket, so a day has as many files as buckets; only a hot account's is larger.
+    placed = rows.repartition("stat_day", F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS)))
+    if table and spark.catalog.tableExists(table):
+        columns = spark.table(table).columns
+        placed.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    else:
+        table = table or f"retained_{uuid.uuid4().hex[:12]}"
+        (placed.write.partitionBy("stat_day").bucketBy(ACCOUNT_BUCKETS, "account_id")
+         .option("path", f"{new_run_dir(spark, 'retain_days')}/log").saveAsTable(table))
+    wh.drop_expired_days(spark, table, *wh.retained_range(as_of_day, keep_days))
+    return spark.table(table).select(*log.columns)
 
 
 def latest_ad_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

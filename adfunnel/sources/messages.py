@@ -74,8 +74,3 @@ def ingest_json(messages: DataFrame, *, keep_value: bool = False) -> DataFrame:
             c = integer_text(c)
         cols.append(c.alias(name))
     return parsed.select(*MESSAGE_COLUMNS, *cols, (~ok).alias("corrupt"), *extra)
-
-
-def count_corrupt(records: DataFrame) -> int:
-    """Number of corrupt messages in a batch of ``ingest_json`` rows."""
-    return records.filter(F.col("corrupt")).count()

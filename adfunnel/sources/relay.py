@@ -31,8 +31,8 @@ def to_lines(rows: DataFrame) -> DataFrame:
     return rows.select(F.concat_ws("\t", *[_field_text(n, t) for n, t in rows.dtypes]).alias("value"))
 
 
-def from_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Rows of ``schema`` read back from tab-separated ``value`` lines; bad lines are dropped."""
+def _read_back(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The fields of every line, with ``_ok``: whether all of them can be read."""
     parts = F.split(F.col("value"), "\t", -1)
     df = lines.select(parts.alias("_p"))
     cols, ok = [], F.size("_p") == len(schema.fields)
@@ -44,8 +44,14 @@ def from_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         if typ != "string":
             ok = ok & (text.isNull() | value.isNotNull())
         cols.append(value.alias(field.name))
-    return df.withColumn("_ok", ok).filter("_ok").select(*cols)
+    return df.select(*cols, ok.alias("_ok"))
+
+
+def from_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Rows of ``schema`` read back from tab-separated ``value`` lines; bad lines are dropped."""
+    return _read_back(lines, schema).filter("_ok").drop("_ok")
 
 
-def count_bad_lines(lines: DataFrame, schema: StructType) -> int:
-    return lines.count() - from_lines(lines, schema).count()
+def line_counts(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row: the number of ``lines`` and of those ``skipped`` when they are read back."""
+    return _read_back(lines, schema).agg(F.count("*").alias("lines"), F.count_if(~F.col("_ok")).alias("skipped"))
