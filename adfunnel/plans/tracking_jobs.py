@@ -9,8 +9,10 @@ from adfunnel.functions.codes import code_of
 from adfunnel.functions.jsonpath import read_fields
 from adfunnel.functions.useragent import device_signature, ios_version
 from adfunnel.operators import tracking as tr
+from adfunnel.sinks.topic import publish_to_folder
 from adfunnel.sources.messages import ingest_raw
 from adfunnel.sources.tables import load
+from adfunnel.workspace import new_run_dir
 
 APP_ID = "5d1c0f7e9ab34c21a8e6f0b2c7d94e13"
 ALLOWED_EVENTS = ("login", "register", "pay")
@@ -32,9 +34,12 @@ def import_track_events(spark: SparkSession, tables_dir: str):
     return tr.import_track_events(_envelopes(spark, tables_dir))
 
 
-def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_records(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """The messages that the output topic in ``topic_dir`` (a new one by default) got: a JSON record for each event."""
+    topic = topic_dir or f"{new_run_dir(spark, 'publish_records')}/topic"
     rows = tr.flatten_tracking(_envelopes(spark, tables_dir), APP_ID, "ro")
-    return rows.select(tr.record_json(rows).alias("value"))
+    publish_to_folder(rows.select(tr.record_json(rows).alias("value")), topic)
+    return spark.read.text(topic)
 
 
 def _signatures(spark, tables_dir) -> DataFrame:
