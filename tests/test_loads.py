@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adfunnel.plans.report_tables import relay_tsv
 from adfunnel.plans.stream_jobs import load_match_log_stream
 from adfunnel.plans.warehouse_jobs import retain_days
 from adfunnel.sources.relay import from_lines, line_counts, to_lines
@@ -48,3 +49,9 @@ def test_expired_days_leave_the_retained_table(spark, odd):
         assert got.columns == log.columns and got.dtypes == log.dtypes
         assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
     assert "32" in [r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect() if r.col_name == "Num Buckets"]
+
+
+def test_relay_of_the_topic(spark, odd, tmp_path):
+    got = relay_tsv(spark, odd, str(tmp_path))
+    lines, skipped = spark.read.parquet(f"{tmp_path}/counts").first()
+    assert got.count() == lines - skipped > 0
