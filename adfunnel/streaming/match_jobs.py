@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import facts as fx
@@ -63,10 +63,11 @@ class MatchTopicJob:
         to_lines(relay).write.mode("overwrite").text(f"{self.root}/relay/batch_id={batch_id}")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = ingest_json(batch)
-        self.corrupt_counts[batch_id] = records.filter("corrupt").count()
+        counts = Observation()
+        records = ingest_json(batch).observe(counts, F.count_if("corrupt").alias("corrupt"))
         facts = fx.record_facts(fx.usable_matches(records))
         facts.write.mode("overwrite").partitionBy("stat_day").parquet(f"{self.landed}/batch_id={batch_id}")
+        self.corrupt_counts[batch_id] = counts.get["corrupt"]
         mine = self.spark.read.parquet(f"{self.landed}/batch_id={batch_id}")
         self.registry.resolve(install_rows(mine), f"{self.root}/stage/{batch_id}-{uuid.uuid4().hex[:6]}")
         facts_path = f"{self.root}/facts/{batch_id}-{uuid.uuid4().hex[:6]}"

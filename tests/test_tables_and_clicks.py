@@ -25,9 +25,11 @@ def test_streams_read_a_folder_of_part_files(spark, sf001, tmp_path):
 def test_relay_has_every_fact_once_and_a_stopped_job_resumes(spark, sf001, tmp_path):
     split_table(spark, sf001, str(tmp_path), "match_topic", 2)
     run, registry = f"{tmp_path}/run", load(spark, sf001, "install_registry")
-    for _ in range(2):  # the second job finds nothing new
+    corrupt = match_reports.ingest_match_topic(spark, sf001).where("corrupt").count()
+    for expected in (corrupt, 0):  # the second job finds nothing new
         job = MatchTopicJob(spark, run, registry, as_of=match_reports.AS_OF)
         job.run(stream_table(spark, str(tmp_path), "match_topic"))
+        assert sum(job.corrupt_counts.values()) == expected
     assert job.daily_table.read().count() > 0
     facts = match_reports.report_facts(spark, sf001)
     broken = facts.select(F.concat_ws("", *[F.col(c).cast("string") for c in facts.columns]).alias("x")) \
