@@ -23,18 +23,17 @@ from adfunnel.llm import textbytes as tb
 #: Characters of items whose sketches are searched for in one pass over the documents.
 BLOCK_CHARS = 16_000_000
 
-#: Bytes that part words here: white space, control characters and ASCII punctuation.
-_IS_BREAK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+#: Characters that part words here: all but letters, with their combining marks, and digits.
+BREAKS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Blocks of texts as (first row, rows, hashes of their shingles of ``words`` words, shingles before each text)."""
     row = 0
-    lower = pa.RecordBatch.from_arrays([pc.utf8_lower(pc.fill_null(texts, ""))], ["text"])
-    for rows, data, offsets in tb.text_blocks(lower, "text"):
-        plain = np.where(_IS_BREAK[data], np.uint8(32), data)
-        starts, ends, first = tb.word_spans(plain, offsets)
-        hashes = tb.word_hashes(plain, starts, ends)
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), BREAKS, " ")
+    for rows, data, offsets in tb.text_blocks(pa.RecordBatch.from_arrays([plain], ["text"]), "text"):
+        starts, ends, first = tb.word_spans(data, offsets)
+        hashes = tb.word_hashes(data, starts, ends)
         count = np.maximum(np.diff(first) - words + 1, 0)
         at = tb.ranges(first[:-1], count)
         sums = tb.prefix_sums(hashes)

@@ -52,6 +52,14 @@ def test_items_are_found_by_containment(spark):
     assert containment.find_items(docs, items.where("false")).count() == 0
 
 
+def test_typographic_marks_part_words_like_plain_ones(spark):
+    item = "one two three four five six seven eight nine it's ten eleven twelve - thirteen \"fourteen\" fifteen sixteen é1 ende"
+    copy = item.replace("'", "\u2019").replace(" - ", "\u2014").replace('"fourteen"', "\u201cfourteen\u201d")
+    docs = spark.createDataFrame([(1, "before\u2026" + copy + "\u00bb after")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in containment.find_items(docs, items).collect()] == [(1, 7, 1.0)]
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = load(spark, sf001, "documents")
     model = language.train(docs.where(~language.in_fold(F.col("doc_id"))))
