@@ -43,15 +43,16 @@ def train(labelled: DataFrame, *, text_column: str = "text", language_column: st
           sample_chars: int = 375) -> LanguageModel:
     """Collects the dictionaries from labelled rows.
 
-    The sample is bounded: ``sample_rows`` rows a language, the first by a hash of their text, with ``sample_chars``
-    characters of each, about 110 KB a language whatever the size of the input.  Rows without a language or text are
-    left out.  With no labelled row at all, every text is later given the unknown language.
+    The sample is bounded: ``sample_rows`` different texts a language, the first by a hash, with ``sample_chars``
+    characters of each, about 110 KB a language whatever the size of the input.  Copies are sampled once.
+    Rows without a language or text are left out.  With no labelled row at all, every text is later given the unknown
+    language.
     """
     rows = (labelled.select(F.col(language_column).cast("string").alias("lang"),
                             F.substring(F.col(text_column), 1, sample_chars).alias("text"))
             .where("lang IS NOT NULL AND length(trim(text)) > 0"))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    samples = (rows.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample_rows)
+    samples = (rows.distinct().withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample_rows)
                .groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("text")), "\n").alias("text")))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     found = {r["lang"]: letters(r["text"]) for r in samples.collect()}

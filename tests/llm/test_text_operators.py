@@ -71,6 +71,14 @@ def test_language_of_held_out_documents(spark, sf001):
     assert language.keep_identified(odd, language.train(docs.where("false"))).count() == 0
 
 
+def test_copies_fill_no_language_sample(spark):
+    texts = ["first text", "second words", "third line", "fourth phrase", "fifth saying"]
+    rows = spark.createDataFrame([("en", t) for t in texts * 4] + [("fr", "un texte")] * 30, "lang string, text string")
+    samples = language.train(rows, sample_rows=5).samples
+    assert list(samples) == ["fr", "en"] and samples["fr"] == b"un texte"
+    assert samples["en"] == " ".join(sorted(texts)).encode()
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title><script>if (a<b) x('</p>')</script></head><body><nav><a href='/'>Home page</a></nav>"
             "<div class='ad'>Buy now</div><article><h1>Head &amp; line</h1><p>First <b>bold</b>\n  text<p>Second&nbsp;one"
