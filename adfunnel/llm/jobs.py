@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm import (containment, language, line_templates, main_text, packing, quality, recompression, simhash,
-                          suffix_merge)
+                          suffix_merge, token_files)
 from adfunnel.sources.tables import load
+from adfunnel.workspace import new_run_dir
 
 
 def word_tokenizer_path() -> str:
@@ -33,6 +34,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def tokenised_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in the token files of the corpus, with a checksum of the ids read back from them."""
+    path = new_run_dir(spark, "token_files")
+    token_files.write_token_files(load(spark, tables_dir, "documents"), word_tokenizer_path(), path)
+    return token_files.with_checksums(token_files.read_token_files(spark, path))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the rows outside the held-out fold."""
     docs = load(spark, tables_dir, "documents")

@@ -7,9 +7,8 @@ of one length form a bucket, from which a trainer draws batches.
 
 from __future__ import annotations
 
-import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,56 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm import textbytes as tb
-
-#: Words remembered by a worker between blocks; beyond it the memory starts afresh.
-WORDS_KEPT = 1_000_000
+from adfunnel.llm.tokens import text_encoder
 
 SCHEMA = "doc_id long, start long, length long, token_ids array<int>, ids_crc32 long, doc_tokens long"
 
 
-class WordEncoder:
-    """Token ids of whole texts for tokenizers that never join characters across white space.
-
-    Texts repeat their words, so each distinct word is encoded once and its ids are copied from then on.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
-        self.clear()
-
-    def clear(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = self.encode(words)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        order = np.argsort(all_hashes := np.concatenate([self.hashes, hashes]), kind="stable")
-        self.hashes = all_hashes[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
-        self.ids = np.concatenate([self.ids, flat])
-
-    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts of a block in one array, and the number of ids before each text."""
-        starts, ends, first = tb.word_spans(data, offsets)
-        hashes, one, place = np.unique(tb.word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > WORDS_KEPT:
-            self.clear()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
-        if len(new):
-            raw = data.tobytes()
-            self.learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[one[new]].tolist(), ends[one[new]].tolist())])
-        at = np.searchsorted(self.hashes, hashes)[place]
-        lengths = self.lengths[at]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        return self.ids[tb.ranges(self.starts[at], lengths)], before[first]
-
-
 def pieces(n: int, longest: int) -> Iterator[tuple[int, int]]:
     """Start and length of the power-of-two pieces of ``n`` tokens, longest first."""
     start, length = 0, longest
@@ -77,15 +31,6 @@ def pieces(n: int, longest: int) -> Iterator[tuple[int, int]]:
         start += length
 
 
-def word_tokenizer(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """Encodes words with a ``tokenizers`` file, on the task's own core."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-
 def pack_power_of_two(docs: DataFrame, tokenizer_path: str, *, end_id: int = 1, longest: int = 2048,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per piece of each text, ready to train on without padding.
@@ -99,7 +44,7 @@ def pack_power_of_two(docs: DataFrame, tokenizer_path: str, *, end_id: int = 1,
     of ``docs`` are ignored.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(word_tokenizer(tokenizer_path))
+        encoder = text_encoder(tokenizer_path)
         for batch in batches:
             for rows, data, offsets in tb.text_blocks(batch, "text"):
                 ids, before = encoder(data, offsets)
