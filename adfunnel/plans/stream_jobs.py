@@ -7,6 +7,9 @@ unless a job is given that of an earlier run, from which it then goes on.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,46 +17,65 @@ from adfunnel.operators import tracking as tr
 from adfunnel.operators.facts import FACT_COLUMNS
 from adfunnel.operators.warehouse import LOG_COLUMNS, load_match_log
 from adfunnel.plans.match_reports import AS_OF, report_facts
+from adfunnel.plans.report_tables import shared_view
 from adfunnel.plans.tracking_jobs import APP_ID
+from adfunnel.sinks.keyed import read_if_exists
 from adfunnel.sources.tables import load, stream_table
 from adfunnel.streaming import landing
 from adfunnel.streaming.counters import run_visit_report, run_word_count
-from adfunnel.streaming.match_jobs import FactStreamJob, FirstSeenJob, MatchTopicJob
+from adfunnel.streaming.first_seen import remember_first_seen
+from adfunnel.streaming.match_jobs import MatchTopicJob
 from adfunnel.streaming.runner import run_batches
+from adfunnel.streaming.running_reports import keep_daily_report, keep_hourly_report
 from adfunnel.workspace import new_run_dir
 
 
-def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "word_count")
-    return run_word_count(spark, stream_table(spark, tables_dir, "text_lines"), run).read()
+#: Size of a load's micro-batches; the error budget holds for each of them.
+LOAD_BYTES = 64 << 20
+
+
+def windowed_word_count(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Counts of words per 5-second window."""
+    return run_word_count(spark, stream_table(spark, tables_dir, "text_lines"), run_dir or new_run_dir(spark, "word_count"))
 
 
-def visit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "visit_report")
+def visit_report_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Page views and unique visitors per page."""
+    run = run_dir or new_run_dir(spark, "visit_report")
     return run_visit_report(spark, lambda: stream_table(spark, tables_dir, "visit_log"), run).read()
 
 
-def land_click_log(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
-    run = new_run_dir(spark, "land_click_log")
+def _landing_table(kind: str, run_dir: str) -> str:
+    """A name in the catalog that belongs to one run folder."""
+    return f"{kind}_{zlib.crc32(run_dir.encode()):08x}"
+
+
+def land_click_log(spark: SparkSession, tables_dir: str, zone: str = "UTC", run_dir: str | None = None,
+                   table: str | None = None) -> DataFrame:
+    """Raw click callbacks as a catalog table partitioned by click day."""
+    run = run_dir or new_run_dir(spark, "land_click_log")
+    table = table or _landing_table("click_log", run)
     landing.land(stream_table(spark, tables_dir, "callback_log"), lambda b: landing.click_rows(b, zone),
-                 f"{run}/clicks", f"{run}/checkpoint", ["dt"])
-    return spark.read.schema("info string, dt string").parquet(f"{run}/clicks").select("info", "dt")
+                 table, f"{run}/clicks", f"{run}/checkpoint", ["dt"])
+    return spark.table(table).select("info", "dt")
 
 
-def land_event_log(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
-    run = new_run_dir(spark, "land_event_log")
+def land_event_log(spark: SparkSession, tables_dir: str, zone: str = "UTC", run_dir: str | None = None,
+                   table: str | None = None) -> DataFrame:
+    """Raw game-server events with readable times as a catalog table partitioned by day and event name."""
+    run = run_dir or new_run_dir(spark, "land_event_log")
+    table = table or _landing_table("event_log", run)
     # A folder name can't tell an empty event name from none, so the rows keep the name too.
     landing.land(stream_table(spark, tables_dir, "epoch_event_log"),
                  lambda b: landing.event_rows(b, zone).withColumn("name", F.col("eventname")),
-                 f"{run}/events", f"{run}/checkpoint", ["date", "eventname"])
-    columns = "message string, _accountid string, _time string, error string, name string, date string, eventname string"
-    return spark.read.schema(columns).parquet(f"{run}/events").select(
-        "message", "_accountid", "_time", "date", F.col("name").alias("eventname"), "error")
+                 table, f"{run}/events", f"{run}/checkpoint", ["date", "eventname"])
+    return spark.table(table).select("message", "_accountid", "_time", "date", F.col("name").alias("eventname"), "error")
 
 
-def tracking_relay_job(spark: SparkSession, tables_dir: str, appid: str = APP_ID, game_code: str = "ro"):
+def tracking_relay_job(spark: SparkSession, tables_dir: str, appid: str = APP_ID, game_code: str = "ro",
+                       run_dir: str | None = None) -> DataFrame:
     """Flattened events of one app, with the JSON record published per batch to the output topic folder."""
-    run = new_run_dir(spark, "tracking_relay")
+    run = run_dir or new_run_dir(spark, "tracking_relay")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = tr.flatten_tracking(batch, appid, game_code).select(*tr.EVENT_FIELDS)
@@ -74,47 +96,46 @@ def _match_job(spark, tables_dir, name, run_dir, **kw) -> MatchTopicJob:
 
 
 def daily_report_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    return _match_job(spark, tables_dir, "daily_report", run_dir, daily=True, relay=True).daily_table.read()
+    """The daily report table, with the fact relay written beside it."""
+    return _match_job(spark, tables_dir, "daily_report", run_dir).daily_table.read()
 
 
 def fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Daily report, hourly report and fact relay fed from one read of the topic; returns the daily table."""
-    return _match_job(spark, tables_dir, "fan_out", run_dir, daily=True, hourly=True, relay=True).daily_table.read()
+    return _match_job(spark, tables_dir, "fan_out", run_dir, hourly=True).daily_table.read()
 
 
 def stream_first_seen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    run = run_dir or new_run_dir(spark, "first_seen")
-    job = FirstSeenJob(spark, run, load(spark, tables_dir, "install_registry"))
-    job.run(stream_table(spark, tables_dir, "match_topic"))
-    return job.registry.read()
+    """The first activation of every device, those of the registry included."""
+    return remember_first_seen(stream_table(spark, tables_dir, "match_topic"), load(spark, tables_dir, "install_registry"),
+                               run_dir or new_run_dir(spark, "first_seen"))
 
 
-def _fact_relay(spark, tables_dir, run) -> str:
-    """Typed report facts of the topic, published as Parquet files for report jobs to stream."""
+def _fact_relay(spark: SparkSession, tables_dir: str, run: str) -> Callable[[], DataFrame]:
+    """Opens the stream of typed report facts in the run's relay folder, which the first run fills from the topic."""
     path = f"{run}/fact_relay"
-    report_facts(spark, tables_dir).select(*FACT_COLUMNS).write.parquet(path)
-    return path
+    relay = read_if_exists(spark, path)
+    if relay is None:
+        report_facts(spark, tables_dir).select(*FACT_COLUMNS).write.parquet(path)
+        relay = spark.read.parquet(path)
+    return lambda: spark.readStream.schema(relay.schema).parquet(path)
 
 
-def continuous_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "continuous_report")
-    relay = _fact_relay(spark, tables_dir, run)
-    job = FactStreamJob(spark, run, as_of=AS_OF, daily=True)
-    job.run(spark.readStream.schema(spark.read.parquet(relay).schema).parquet(relay))
-    return job.table.read()
+def continuous_report(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The daily overview, kept group by group while facts stream in."""
+    run = run_dir or new_run_dir(spark, "continuous_report")
+    return keep_daily_report(_fact_relay(spark, tables_dir, run)(), run, as_of=AS_OF).read()
 
 
-def hourly_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "hourly_report")
-    relay = _fact_relay(spark, tables_dir, run)
-    job = FactStreamJob(spark, run, as_of=AS_OF, daily=False, hourly=True)
-    job.run(spark.readStream.schema(spark.read.parquet(relay).schema).parquet(relay))
-    return job.hourly_view()
+def hourly_report_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The hourly and the first-24-hours report in one table."""
+    run = run_dir or new_run_dir(spark, "hourly_report")
+    return shared_view(keep_hourly_report(spark, _fact_relay(spark, tables_dir, run), run, as_of=AS_OF), with_ad_columns=True)
 
 
 def load_match_log_stream(spark: SparkSession, tables_dir: str, max_errors: int = 1000,
-                          run_dir: str | None = None) -> DataFrame:
-    """The match log loaded batch by batch, partitioned by day.
+                          run_dir: str | None = None, batch_bytes: int = LOAD_BYTES) -> DataFrame:
+    """The match log loaded in batches of ``batch_bytes``, partitioned by day.
 
     The table ``batches`` in the run folder says how many messages each batch loaded and rejected.  A batch over the error
     budget stops the load and isn't entered there, and only rows of entered batches are returned.
@@ -130,6 +151,6 @@ def load_match_log_stream(spark: SparkSession, tables_dir: str, max_errors: int
         spark.createDataFrame([(loaded, rejected)], "loaded long, rejected long") \
             .write.mode("overwrite").parquet(f"{run}/batches/batch_id={batch_id}")
 
-    run_batches(stream_table(spark, tables_dir, "match_topic"), handle, f"{run}/checkpoint")
+    run_batches(stream_table(spark, tables_dir, "match_topic", bytes_per_batch=batch_bytes), handle, f"{run}/checkpoint")
     entered = spark.read.parquet(f"{run}/batches").select("batch_id")
     return spark.read.parquet(f"{run}/log").join(entered, "batch_id", "left_semi").select(*LOG_COLUMNS)

@@ -14,23 +14,10 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def load_stream(spark: SparkSession, path: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """Read a folder of Parquet message files as a stream, oldest files first.
+def stream_table(spark: SparkSession, tables_dir: str, name: str, *, bytes_per_batch: int | None = None) -> DataFrame:
+    """A table of ``tables_dir`` read as a stream, oldest files first.
 
-    The schema comes from the files already present, so the stream never
-    infers types per batch.  ``files_per_batch`` bounds a micro-batch.
-    """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def stream_table(spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """A table of ``tables_dir`` read as a stream (its files arrive as micro-batches).
-
-    A table is one file or a folder of part files.
+    A table is one file or a folder of part files.  ``bytes_per_batch`` bounds a micro-batch, which has one file at least.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(load(spark, tables_dir, name).schema)
@@ -38,6 +25,6 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, *, files_per_b
     if not target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
         path = tables_dir.rstrip("/")
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adfunnel.functions.timefmt import epoch_ntz
 from adfunnel.sinks.keyed import KeyedTable
@@ -22,15 +21,11 @@ def words_of(value: Column) -> Column:
             .otherwise(F.split(trimmed, " ", -1)))
 
 
-def windowed_counts(lines: DataFrame, time_col: str = "line_time", width: str = "5 seconds",
-                    watermark: str | None = None) -> DataFrame:
+def windowed_counts(lines: DataFrame, time_col: str = "line_time", width: str = "5 seconds") -> DataFrame:
     """(window_start, window_end, word, word_count) over tumbling windows aligned to the epoch."""
-    # Windows and the watermark run on the instant of the wall-clock time read as UTC.
+    # Windows run on the instant of the wall-clock time read as UTC.
     instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col(time_col)))
-    lines = lines.withColumn("_at", instant)
-    if watermark:
-        lines = lines.withWatermark("_at", watermark)
-    words = lines.select("_at", F.explode(words_of(F.col("value"))).alias("word"))
+    words = lines.select(instant.alias("_at"), F.explode(words_of(F.col("value"))).alias("word"))
 
     def wall_clock(c):
         return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch_ntz())
@@ -40,24 +35,34 @@ def windowed_counts(lines: DataFrame, time_col: str = "line_time", width: str =
                     wall_clock(F.col("w.end")).alias("window_end"), "word", "word_count"))
 
 
-WORD_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
-                            T.StructField("window_end", T.TimestampNTZType()),
-                            T.StructField("word", T.StringType()), T.StructField("word_count", T.LongType())])
+WORD_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, word string, word_count long, batch long"
 
 
-def run_word_count(spark: SparkSession, lines: DataFrame, run_dir: str, watermark: str | None = None):
-    """Keeps (window_start, word) counts in a keyed table; counts live in the checkpointed state.
+def add_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Adds a batch's counts to the stored ones, unless a stopped attempt at the same batch has added them."""
+    again = (F.count("*") == 2) & (F.min("batch") == F.max("batch"))
+    return (old.union(new.select(*old.columns)).groupBy("window_start", "window_end", "word")
+            .agg(F.when(again, F.max("word_count")).otherwise(F.sum("word_count")).alias("word_count"), F.max("batch").alias("batch")))
 
-    By default late lines count however late they are.  A ``watermark`` bounds the state and drops later lines.
+
+def run_word_count(spark: SparkSession, lines: DataFrame, run_dir: str) -> DataFrame:
+    """Keeps the word counts of all windows in a table with a folder for each day.
+
+    Each micro-batch counts its own lines and adds them to the table, so no window is held in memory, open or closed, and a
+    line counts however late it is.
     """
-    table = KeyedTable(spark, f"{run_dir}/word_counts", ["window_start", "word"], WORD_SCHEMA)
-    counts = windowed_counts(lines, watermark=watermark)
-    run_batches(counts, lambda batch, _id: table.upsert(batch), f"{run_dir}/checkpoint", output_mode="update")
-    return table
+    table = KeyedTable(spark, f"{run_dir}/word_counts", ["window_start", "word"], WORD_SCHEMA, F.to_date("window_start"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.merge(windowed_counts(batch).withColumn("batch", F.lit(batch_id).cast("long")), add_counts)
+
+    run_batches(lines, handle, f"{run_dir}/checkpoint")
+    return table.read().drop("batch")
 
 
-VISIT_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("pv", T.LongType()),
-                             T.StructField("uv", T.LongType())])
+#: Folders that pages are dealt into; a batch rewrites those of its own pages.
+PAGE_BUCKETS = 16
+VISIT_SCHEMA = "id long, pv long, uv long"
 
 
 def run_visit_report(spark: SparkSession, visits_stream, run_dir: str) -> KeyedTable:
@@ -67,7 +72,7 @@ def run_visit_report(spark: SparkSession, visits_stream, run_dir: str) -> KeyedT
     so no page's visitor set is ever held in one row.  The two queries run one
     after the other, so the table has one writer at a time.
     """
-    table = KeyedTable(spark, f"{run_dir}/visits", ["id"], VISIT_SCHEMA)
+    table = KeyedTable(spark, f"{run_dir}/visits", ["id"], VISIT_SCHEMA, F.pmod(F.xxhash64("id"), F.lit(PAGE_BUCKETS)).cast("int"))
     pv = visits_stream().filter(F.col("id").isNotNull()).groupBy("id").agg(F.count("name").alias("pv"))
     run_batches(pv, lambda b, _i: table.upsert(b, owned=["pv"]), f"{run_dir}/checkpoint_pv", output_mode="update")
     uv = (visits_stream().filter(F.col("id").isNotNull()).select("id", "name").dropDuplicates(["id", "name"])

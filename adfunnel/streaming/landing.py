@@ -1,20 +1,21 @@
 """Landing raw click and game-server logs in partitioned Parquet.
 
-Each micro-batch is written under its own ``batch_id`` folder with overwrite,
-so a replayed batch replaces exactly what it wrote before; the committer's
-``_SUCCESS`` file marks a finished batch, and the table's partitions are
-registered with the catalog after each batch.
+The landed logs are catalog tables over partitioned folders.  The committer's
+``_SUCCESS`` file marks a finished write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.jsonpath import is_json_object, parsed_once, read_object
 from adfunnel.functions.timefmt import local_time_of_seconds
 from adfunnel.operators.shaping import with_readable_epochs
 from adfunnel.streaming.runner import run_batches
+from adfunnel.workspace import path_exists
 
 
 def click_day(value: Column, zone: str = "UTC") -> Column:
@@ -49,22 +50,27 @@ def event_rows(messages: DataFrame, zone: str = "UTC", shift_ms: int = 8 * 3600
         "error")
 
 
-def _register(spark: SparkSession, table: str | None, path: str, columns_sql: str, partitions: str) -> None:
-    if not table:
-        return
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns_sql}) USING parquet "
-              f"PARTITIONED BY ({partitions}) LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-
+def land(stream: DataFrame, shape: Callable[[DataFrame], DataFrame], table: str, path: str, checkpoint: str,
+         partition_by: list[str], *, continuous: bool = False):
+    """Lands every micro-batch of ``shape(stream)`` in the catalog table ``table``, whose files are under ``path``.
 
-def land(stream: DataFrame, shape, path: str, checkpoint: str, partition_by: list[str], *,
-         table: str | None = None, columns_sql: str = "", continuous: bool = False):
-    """Land every micro-batch of ``shape(stream)`` under ``path/batch_id=N/<partitions>``."""
+    The table is partitioned by batch and then by ``partition_by``.  A batch replaces the partitions of its own number, so
+    a replay leaves no copies, and enters only these with the catalog, however many the table has.
+    """
     spark = stream.sparkSession
+    if not spark.catalog.tableExists(table):
+        started = path_exists(spark, path)
+        kinds = {f.name: f.dataType.simpleString() for f in shape(stream).schema}
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+        spark.sql(f"CREATE TABLE {table} ({columns}, batch_id BIGINT) USING parquet OPTIONS (compression 'snappy') "
+                  f"PARTITIONED BY (batch_id, {', '.join(partition_by)}) LOCATION '{path}'")
+        if started:  # by a session whose catalog is gone
+            spark.catalog.recoverPartitions(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (shape(batch).hint("rebalance", *partition_by).write.mode("overwrite").option("compression", "snappy")
-         .partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}"))
-        _register(spark, table, path, columns_sql, ", ".join(["batch_id", *partition_by]))
+        rows = shape(batch)
+        ordered = rows.select(*(c for c in rows.columns if c not in partition_by), *partition_by).hint("rebalance", *partition_by)
+        batch.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {batch_id}, {', '.join(partition_by)}) "
+                               "SELECT * FROM {rows}", rows=ordered)
 
     return run_batches(stream, handle, checkpoint, continuous=continuous)

@@ -1,66 +1,84 @@
-"""Streaming jobs from the match topic (and the typed fact relay) to keyed report tables.
-
-Every micro-batch lands the facts of its usable match records under its own
-``batch_id`` folder (overwritten on replay), stores devices seen for the first
-time in the activation registry, and then recomputes the reports for the days
-inside the horizon from the landed facts, reading only those day partitions.
-First activations for the reports are taken against the registry as it
-stood when the job started plus the earliest landed install of each new
-device, so any split of the topic into batches, a restart or a replay gives
-the same tables.
+"""The streaming job from the match topic to the keyed report tables.
+
+A device that the registry held at the start keeps its stored first activation; any other has its earliest install in the
+whole topic.  An install that arrives late can thus move a device's first activation to an earlier day, so a batch changes
+the days of its own events and those from which such devices move away.  Only these are worked out again, from the landed
+facts of their partitions.  Any split of the topic into batches, a restart or a replay gives the same tables.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import facts as fx
 from adfunnel.operators import reports as rp
-from adfunnel.operators.registry import first_activation
-from adfunnel.plans.report_tables import (daily_table, shared_hourly_schema, shared_view, upsert_daily,
-                                          write_cohort_side, write_hourly_side)
+from adfunnel.operators.registry import KEY, first_activation, usable_key
+from adfunnel.plans.report_tables import daily_table, shared_hourly_table, upsert_daily, write_cohort_side, write_hourly_side
 from adfunnel.sinks.keyed import KeyedTable, read_if_exists
-from adfunnel.sinks.registry_store import ActivationRegistry, install_rows
+from adfunnel.sinks.registry_store import ActivationRegistry, device_bucket, install_rows
 from adfunnel.sources.messages import ingest_json
 from adfunnel.sources.relay import to_lines
 from adfunnel.streaming.runner import run_batches
 
+FIRSTS = "game_code string, distinct_id string, first_time_active_time timestamp_ntz"
+FIRST_BUCKETS = 16
+
+
+def earliest(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.union(new.select(*old.columns)).groupBy(*KEY).agg(F.min("first_time_active_time").alias("first_time_active_time"))
+
 
 class MatchTopicJob:
     """One read of the match topic feeding the daily report, hourly report and fact relay."""
 
     def __init__(self, spark: SparkSession, run_dir: str, seed_registry: DataFrame, *, as_of,
-                 daily: bool = True, hourly: bool = False, relay: bool = True, horizon_hours: float = 120):
-        self.spark, self.root = spark, run_dir.rstrip("/")
-        self.as_of, self.horizon = as_of, horizon_hours
-        self.daily, self.hourly, self.relay = daily, hourly, relay
-        self.seed_path = f"{self.root}/registry_at_start"
-        if read_if_exists(spark, self.seed_path) is None:
-            seed_registry.write.parquet(self.seed_path)
-        self.registry = ActivationRegistry(spark, f"{self.root}/registry", spark.read.parquet(self.seed_path))
+                 hourly: bool = False, horizon_hours: float = 120, hourly_horizon_hours: float = 72):
+        self.spark, self.root, self.as_of = spark, run_dir.rstrip("/"), as_of
+        self.horizon, self.hourly_horizon = horizon_hours, hourly_horizon_hours
+        self.at_start = ActivationRegistry(spark, f"{self.root}/registry_at_start")
+        self.at_start.seed(seed_registry)
+        self.registry = ActivationRegistry(spark, f"{self.root}/registry", self.at_start)
         self.landed = f"{self.root}/landed"
-        self.daily_table: KeyedTable | None = None
-        self.hourly_table: KeyedTable | None = None
+        self.firsts = KeyedTable(spark, f"{self.root}/first_installs", KEY, FIRSTS, device_bucket(FIRST_BUCKETS))
+        self.daily_table = daily_table(spark, f"{self.root}/daily")
+        self.hourly_table = shared_hourly_table(spark, f"{self.root}/hourly") if hourly else None
         self.corrupt_counts: dict[int, int] = {}
 
-    def _answer(self, landed: DataFrame) -> DataFrame:
-        return first_activation(install_rows(landed), self.spark.read.parquet(self.seed_path))
-
-    def _facts(self) -> DataFrame:
-        """Facts of the days that the reports cover; the cohort report reaches back without limit."""
-        landed = self.spark.read.parquet(self.landed).drop("batch_id")
-        recent = landed if self.hourly else landed.filter(
-            F.col("stat_day") >= F.lit(fx.horizon_start(self.as_of, self.horizon)))
-        return fx.with_first_activation(recent, self._answer(landed))
-
-    def _publish(self, mine: DataFrame, batch_id: int) -> None:
-        """Writes a line for every fact of the batch, of whatever day, and for no other."""
-        landed = self.spark.read.parquet(self.landed).drop("batch_id")
-        relay = fx.with_first_activation(mine, self._answer(landed))
-        to_lines(relay).write.mode("overwrite").text(f"{self.root}/relay/batch_id={batch_id}")
+    def _changed_days(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Pairs of an activation day and an event day whose figures the batch changes.
+
+        The days that devices move away from are written before the first installs change, so a replay finds the same.
+        """
+        installs = install_rows(rows)
+        new = first_activation(installs, self.at_start.lookup(installs)).where(usable_key())
+        left = f"{self.root}/left_days/batch_id={batch_id}"
+        if read_if_exists(self.spark, left) is None:
+            moved = new.join(self.firsts.read().withColumnRenamed("first_time_active_time", "before"), KEY) \
+                .where("first_time_active_time < before")
+            moved.select(F.to_date("before").alias("activation_day"), F.to_date("before").alias("stat_day")).distinct() \
+                .coalesce(1).write.parquet(left)
+        self.firsts.merge(new.select(*KEY, "first_time_active_time"), earliest)
+        own = fx.with_first_activation(rows, self.firsts.read()) \
+            .select(F.to_date("first_time_active_time").alias("activation_day"), "stat_day").distinct()
+        own.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/event_days/batch_id={batch_id}")
+        return self.spark.read.parquet(left, f"{self.root}/event_days/batch_id={batch_id}")
+
+    def facts(self, days: Iterable[dt.date]) -> DataFrame:
+        """The landed facts of some days, read from their partitions alone."""
+        landed = self.spark.read.schema(self.schema).parquet(self.landed).where(F.col("stat_day").isin(list(days)))
+        return fx.with_first_activation(landed, self.firsts.read())
+
+    def event_days(self, activation_days: Iterable[dt.date]) -> set[dt.date]:
+        """The days that can hold events of devices first active on the given days."""
+        index = self.spark.read.parquet(f"{self.root}/event_days").where(F.col("activation_day").isin(list(activation_days)))
+        found = {r[0] for r in index.select("stat_day").distinct().collect()}
+        # Installs of a device that moved here lie within a day of its first one.
+        return found.union(*({day, day + dt.timedelta(days=1)} for day in activation_days)) - {None}
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         counts = Observation()
@@ -68,97 +86,24 @@ class MatchTopicJob:
         facts = fx.record_facts(fx.usable_matches(records))
         facts.write.mode("overwrite").partitionBy("stat_day").parquet(f"{self.landed}/batch_id={batch_id}")
         self.corrupt_counts[batch_id] = counts.get["corrupt"]
-        mine = self.spark.read.parquet(f"{self.landed}/batch_id={batch_id}")
+        self.schema = facts.schema
+        mine = self.spark.read.schema(self.schema).parquet(f"{self.landed}/batch_id={batch_id}")
+        changed = self._changed_days(mine, batch_id).collect()
         self.registry.resolve(install_rows(mine), f"{self.root}/stage/{batch_id}-{uuid.uuid4().hex[:6]}")
-        facts_path = f"{self.root}/facts/{batch_id}-{uuid.uuid4().hex[:6]}"
-        self._facts().write.parquet(facts_path)
-        facts = self.spark.read.parquet(facts_path)
-        if self.daily:
-            report = fx.drop_null_keys(rp.daily_overview(facts, self.as_of, self.horizon))
-            self.daily_table = self.daily_table or daily_table(self.spark, f"{self.root}/daily", report)
-            upsert_daily(self.daily_table, report)
-        if self.hourly:
-            write_hourly_tables(self, facts)
-        if self.relay:
-            self._publish(mine, batch_id)
-
-    def run(self, stream: DataFrame) -> None:
-        run_batches(stream, self.handle, f"{self.root}/checkpoint")
-        if self.daily and not self.daily_table:  # resumed with nothing new
-            self.daily_table = KeyedTable.open(self.spark, f"{self.root}/daily", rp.DAILY_KEY, "stat_day")
-        if self.hourly and not self.hourly_table:
-            self.hourly_table = KeyedTable.open(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY, "stat_day")
-
-
-def write_hourly_tables(job, facts: DataFrame) -> None:
-    hourly = fx.drop_null_keys(rp.hourly_overview(facts, job.as_of))
-    cohort = fx.drop_null_keys(rp.cohort_24h(facts, job.as_of))
-    job.hourly_table = job.hourly_table or KeyedTable(job.spark, f"{job.root}/hourly", rp.HOURLY_KEY,
-                                                      shared_hourly_schema(hourly, cohort), partition_by="stat_day")
-    write_hourly_side(job.hourly_table, hourly)
-    write_cohort_side(job.hourly_table, cohort)
-
-
-class FactStreamJob:
-    """Keeps report tables current from a stream of typed report facts.
-
-    Facts land per batch; each batch recomputes only the days it touched from
-    the landed facts of those days, so counts stay exact across batches.
-    """
-
-    def __init__(self, spark: SparkSession, run_dir: str, *, as_of, horizon_hours: float = 120,
-                 daily: bool = True, hourly: bool = False):
-        self.spark, self.root, self.as_of, self.horizon = spark, run_dir.rstrip("/"), as_of, horizon_hours
-        self.daily, self.hourly = daily, hourly
-        self.landed = f"{self.root}/facts"
-        self.table: KeyedTable | None = None
-        self.hourly_table: KeyedTable | None = None
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("stat_day").parquet(f"{self.landed}/batch_id={batch_id}")
-        mine = self.spark.read.parquet(f"{self.landed}/batch_id={batch_id}")
-        days = [r[0] for r in mine.select("stat_day").distinct().collect() if r[0] is not None]
-        cohort_days = [r[0] for r in mine.select(F.to_date("first_time_active_time")).distinct().collect()
-                       if r[0] is not None]
-        landed = self.spark.read.parquet(self.landed).drop("batch_id")
-        if self.daily and days:
-            touched = landed.filter(F.col("stat_day").isin(days))
-            report = rp.daily_overview(touched, self.as_of, self.horizon)
-            self.table = self.table or KeyedTable(self.spark, f"{self.root}/daily_groups", rp.DAILY_GROUP, report.schema,
-                                                  partition_by="stat_day")
-            self.table.replace_partitions(report)
-        if self.hourly and (days or cohort_days):
-            hourly_rows = landed.filter(F.col("stat_day").isin(days)) if days else landed.limit(0)
-            cohort_rows = landed.filter(F.to_date("first_time_active_time").isin(cohort_days)) \
-                if cohort_days else landed.limit(0)
-            hourly = fx.drop_null_keys(rp.hourly_overview(hourly_rows, self.as_of))
-            cohort = fx.drop_null_keys(rp.cohort_24h(cohort_rows, self.as_of))
-            self.hourly_table = self.hourly_table or KeyedTable(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY,
-                                                                shared_hourly_schema(hourly, cohort), partition_by="stat_day")
-            write_hourly_side(self.hourly_table, hourly)
-            write_cohort_side(self.hourly_table, cohort)
-
-    def run(self, stream: DataFrame) -> None:
-        run_batches(stream, self.handle, f"{self.root}/checkpoint")
-        if self.daily and not self.table:  # resumed with nothing new
-            self.table = KeyedTable.open(self.spark, f"{self.root}/daily_groups", rp.DAILY_GROUP, "stat_day")
-        if self.hourly and not self.hourly_table:
-            self.hourly_table = KeyedTable.open(self.spark, f"{self.root}/hourly", rp.HOURLY_KEY, "stat_day")
-
-    def hourly_view(self) -> DataFrame:
-        return shared_view(self.hourly_table, with_ad_columns=True)
-
-
-class FirstSeenJob:
-    """Remembers each device's first activation across batches and restarts, seeded from a registry."""
-
-    def __init__(self, spark: SparkSession, run_dir: str, seed_registry: DataFrame):
-        self.spark, self.root = spark, run_dir.rstrip("/")
-        self.registry = ActivationRegistry(spark, f"{self.root}/registry", seed_registry)
+        relay = fx.with_first_activation(mine, self.firsts.read())
+        to_lines(relay).write.mode("overwrite").text(f"{self.root}/relay/batch_id={batch_id}")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        installs = install_rows(fx.usable_matches(ingest_json(batch)))
-        self.registry.resolve(installs, f"{self.root}/stage/{batch_id}-{uuid.uuid4().hex[:6]}")
+        def recent(days: Iterable[dt.date | None], horizon: float) -> list[dt.date]:
+            return sorted({d for d in days if d and d >= fx.horizon_start(self.as_of, horizon)})
+
+        if days := recent((r["stat_day"] for r in changed), self.horizon):
+            upsert_daily(self.daily_table, rp.daily_overview(self.facts(days), self.as_of, self.horizon))
+        if self.hourly_table:
+            if days := recent((r["stat_day"] for r in changed), self.hourly_horizon):
+                write_hourly_side(self.hourly_table, rp.hourly_overview(self.facts(days), self.as_of, self.hourly_horizon))
+            if days := recent((r["activation_day"] for r in changed), self.hourly_horizon):
+                cohort = rp.cohort_24h(self.facts(self.event_days(days)), self.as_of, self.hourly_horizon)
+                write_cohort_side(self.hourly_table, cohort.where(F.col("stat_day").isin(days)), whole_days=days)
 
     def run(self, stream: DataFrame) -> None:
         run_batches(stream, self.handle, f"{self.root}/checkpoint")

@@ -1,47 +1,109 @@
+"""Streaming jobs over several batches, late rows, restarts and replays.  All rows written here are made up for the tests."""
+
 import datetime as dt
-import tempfile
+
+import pytest
 
 from adfunnel.operators import reports as rp
+from adfunnel.plans import stream_jobs
 from adfunnel.plans.match_reports import report_facts
-from adfunnel.plans.stream_jobs import daily_report_job
+from adfunnel.plans.report_tables import shared_hourly_table, shared_view, upsert_columns
 from adfunnel.sources.tables import load
 from adfunnel.streaming.counters import run_word_count, windowed_counts
-from adfunnel.streaming.match_jobs import FactStreamJob
+from adfunnel.streaming.first_seen import remember_first_seen
+from adfunnel.streaming.running_reports import keep_daily_report, keep_hourly_report
 from tests.compare import assert_same_rows
 
 AS_OF = "2025-03-31 00:00:00"
 
 
-def test_streamed_facts_in_several_batches_equal_the_batch_report(spark, sf001):
-    root = tempfile.mkdtemp(prefix="stream-test-")
-    facts = report_facts(spark, sf001)
-    facts.repartitionByRange(3, "last_active_time").write.parquet(f"{root}/relay")
-    relay = spark.read.parquet(f"{root}/relay")
-    stream = spark.readStream.schema(relay.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/relay")
-    job = FactStreamJob(spark, f"{root}/job", as_of=AS_OF, daily=True)
-    job.run(stream)
-    expected = rp.daily_overview(relay, AS_OF)
-    assert_same_rows(job.table.read().select(*expected.columns), expected.toPandas())
-    # A restart over the same checkpoint with nothing new changes nothing.
-    job.run(spark.readStream.schema(relay.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/relay"))
-    assert_same_rows(job.table.read().select(*expected.columns), expected.toPandas())
+def replay_last_batch(folder):
+    """Forgets that the last batch was committed, as a stop right before that would."""
+    last = max((p for p in (folder / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    for path in (last, last.with_name(f".{last.name}.crc")):
+        path.rename(folder / f"forgotten{path.suffix}-{last.name}")
+
+
+@pytest.fixture(scope="module")
+def relay(spark, odd, tmp_path_factory):
+    """Report facts in three files, the latest events first."""
+    path = str(tmp_path_factory.mktemp("relay") / "facts")
+    facts = report_facts(spark, odd)
+    for low, high in ((20, 99), (10, 20), (0, 10)):
+        facts.where(f"day(last_active_time) >= {low} AND day(last_active_time) < {high}").coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
+def streamed(spark, path):
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1).parquet(path)
+
+
+def test_the_daily_report_is_exact_across_batches(spark, relay, tmp_path):
+    expected = rp.daily_overview(spark.read.parquet(relay), AS_OF, 600)
+    for _ in range(2):  # the second time with nothing new but a replayed batch
+        table = keep_daily_report(streamed(spark, relay), str(tmp_path), as_of=AS_OF, horizon_hours=600)
+        assert_same_rows(table.read().select(*expected.columns), expected.toPandas())
+        replay_last_batch(tmp_path / "checkpoint")
+
+
+def test_hourly_and_cohort_columns_equal_the_batch_reports(spark, odd, relay, tmp_path):
+    expected = upsert_columns(spark, odd)
+    for _ in range(2):
+        table = keep_hourly_report(spark, lambda: streamed(spark, relay), str(tmp_path), as_of=AS_OF)
+        assert_same_rows(shared_view(table, with_ad_columns=False).select(*expected.columns), expected.toPandas())
 
 
-def test_word_counts_across_batches(spark):
-    root = tempfile.mkdtemp(prefix="words-test-")
+def test_late_words_are_added_to_stored_counts(spark, tmp_path):
     t = dt.datetime(2025, 3, 3, 0, 0, 1)
-    # made-up text lines, arriving in two files
-    first = [(t, "a b  "), (t, " a"), (t, "")]
-    second = [(t + dt.timedelta(seconds=3), "a"), (t + dt.timedelta(seconds=6), "A\tb   ")]
+    batches = [[(t, "a b  "), (t, " a"), (t, "")], [(t + dt.timedelta(days=9), "a"), (t + dt.timedelta(seconds=6), "A\tb   ")],
+               [(t + dt.timedelta(seconds=3), "a")]]
     schema = "line_time timestamp_ntz, value string"
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{root}/lines")
-    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{root}/lines")
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/lines")
-    table = run_word_count(spark, lines, f"{root}/job")
-    got = {(r["window_start"].second, r["word"]): r["word_count"] for r in table.read().collect()}
-    assert got == {(0, "a"): 3, (0, "b"): 1, (0, ""): 2, (5, "A\tb"): 1}
-    batch = windowed_counts(spark.read.parquet(f"{root}/lines"))
-    assert batch.count() == len(got)
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        lines = spark.readStream.schema(schema).parquet(f"{tmp_path}/lines")
+        run_word_count(spark, lines, f"{tmp_path}/job")
+    replay_last_batch(tmp_path / "job" / "checkpoint")
+    got = {(r.window_start.day, r.window_start.second, r.word): r.word_count for r in run_word_count(spark, lines, f"{tmp_path}/job").collect()}
+    assert got == {(3, 0, "a"): 3, (3, 0, "b"): 1, (3, 0, ""): 2, (3, 5, "A\tb"): 1, (12, 0, "a"): 1}
+    assert windowed_counts(spark.read.parquet(f"{tmp_path}/lines")).count() == len(got)
+
+
+def test_first_seen_devices_are_remembered(spark, tmp_path):
+    def install(device, day, event="install_active"):
+        return (f'{{"game_code":"g","distinct_id":"{device}","ad_plat":"2","last_active_event":"{event}",'
+                f'"last_active_time":"2025-03-{day:02} 08:00:00"}}')
+
+    registry = spark.createDataFrame([("g", "old", "2025-01-01 00:00:00", "")], "game_code string, distinct_id string, last_active_time string, jsonstr string")
+    schema = "kafka_partition long, kafka_offset long, kafka_time timestamp_ntz, value string"
+    batches = [[install("old", 2), install("a", 5), install("a", 4), install("b", 6, "log_in"), install("", 1), "{"],
+               [install("a", 3), install("b", 7)], [install("c", 9)]]
+    for i, values in enumerate(batches):
+        rows = [(i, n, dt.datetime(2025, 3, 9), v) for n, v in enumerate(values)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        # Only the first run reads the registry.
+        messages = spark.readStream.schema(schema).parquet(f"{tmp_path}/topic")
+        found = remember_first_seen(messages, registry if i == 0 else registry.where("false"), f"{tmp_path}/job")
+    replay_last_batch(tmp_path / "job" / "checkpoint")
+    found = remember_first_seen(messages, registry, f"{tmp_path}/job")
+    assert {r.distinct_id: str(r.first_time_active_time)[:10] for r in found.collect()} == {
+        "old": "2025-01-01", "a": "2025-03-04", "b": "2025-03-07", "c": "2025-03-09"}
+
+
+def test_landed_clicks_enter_the_catalog_batch_by_batch(spark, odd, tmp_path):
+    clicks = load(spark, odd, "callback_log")
+    partitions = []
+    for part in (0, 1):
+        clicks.where(f"pmod(kafka_offset, 2) = {part}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/callback_log.parquet")
+        got = stream_jobs.land_click_log(spark, str(tmp_path), run_dir=f"{tmp_path}/run", table="clicks_for_test")
+        partitions.append({r.partition for r in spark.sql("SHOW PARTITIONS clicks_for_test").collect()})
+    assert all(p.startswith("batch_id=0/dt=") for p in partitions[0]) and partitions[0] < partitions[1]
+    assert {p[:10] for p in partitions[1]} == {"batch_id=0", "batch_id=1"}
+    replay_last_batch(tmp_path / "run" / "checkpoint")
+    spark.sql("DROP TABLE clicks_for_test")  # as in a new session whose catalog starts empty
+    got = stream_jobs.land_click_log(spark, str(tmp_path), run_dir=f"{tmp_path}/run", table="clicks_for_test")
+    assert {r.partition for r in spark.sql("SHOW PARTITIONS clicks_for_test").collect()} == partitions[1]
+    assert sorted(r.info or "" for r in got.collect()) == sorted(r.value or "" for r in clicks.collect())
+    assert (tmp_path / "run" / "clicks" / "_SUCCESS").exists()
 
 
 def test_daily_report_job_goes_on_where_it_stopped(spark, odd, tmp_path):
@@ -49,9 +111,24 @@ def test_daily_report_job_goes_on_where_it_stopped(spark, odd, tmp_path):
     load(spark, odd, "install_registry").write.parquet(f"{tmp_path}/install_registry.parquet")
     for part in (0, 1):
         topic.where(f"pmod(kafka_offset, 2) = {part}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/match_topic.parquet")
-        daily_report_job(spark, str(tmp_path), f"{tmp_path}/job")
+        stream_jobs.daily_report_job(spark, str(tmp_path), f"{tmp_path}/job")
     expected = rp.pick_per_key(rp.daily_overview(report_facts(spark, odd), AS_OF), rp.DAILY_KEY)
     for _ in range(2):  # the second time with nothing new
-        got = daily_report_job(spark, str(tmp_path), f"{tmp_path}/job").select(*expected.columns)
+        got = stream_jobs.daily_report_job(spark, str(tmp_path), f"{tmp_path}/job").select(*expected.columns)
         assert_same_rows(got, expected.toPandas())
     assert spark.read.text(f"{tmp_path}/job/relay").count() == report_facts(spark, odd).count()
+
+
+def test_first_activations_that_move_change_the_days_they_leave(spark, odd, tmp_path):
+    """All reports of one job, with the latest messages first, equal those over the whole topic."""
+    topic = load(spark, odd, "match_topic")
+    load(spark, odd, "install_registry").limit(5).write.parquet(f"{tmp_path}/install_registry.parquet")
+    late = "get_json_object(value, '$.last_active_time') >= '2025-03-29'"
+    for rows in (topic.where(late), topic.where(f"NOT coalesce({late}, false)")):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/match_topic.parquet")
+        got = stream_jobs.fan_out(spark, str(tmp_path), f"{tmp_path}/job")
+    expected = rp.pick_per_key(rp.daily_overview(report_facts(spark, str(tmp_path)), AS_OF), rp.DAILY_KEY)
+    assert_same_rows(got.select(*expected.columns), expected.toPandas())
+    expected = upsert_columns(spark, str(tmp_path))
+    shared = shared_hourly_table(spark, f"{tmp_path}/job/hourly")
+    assert_same_rows(shared_view(shared, with_ad_columns=False).select(*expected.columns), expected.toPandas())
