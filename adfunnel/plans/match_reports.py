@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import facts as fx
 from adfunnel.operators import reports as rp
-from adfunnel.operators.registry import apply_changelog, current_state, fold_changelog, latest_changes
-from adfunnel.sinks.registry_store import ActivationRegistry, install_rows
+from adfunnel.operators.registry import KEY, apply_changelog, current_state, fold_changelog, latest_changes
+from adfunnel.sinks.keyed import KeyedTable
+from adfunnel.sinks.registry_store import ActivationRegistry, device_bucket, install_rows
 from adfunnel.sources.messages import ingest_json
 from adfunnel.sources.tables import load
 from adfunnel.workspace import new_run_dir
 
 AS_OF = "2025-03-31 00:00:00"
+#: Folders of the kept changelog state.
+STATE_BUCKETS = 16
 
 
 def match_messages(spark: SparkSession, tables_dir: str, *, one_copy_per_offset: bool = False) -> DataFrame:
@@ -31,11 +34,20 @@ def usable(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return fx.usable_matches(ingest_json(match_messages(spark, tables_dir, **kw)))
 
 
-def known_registry(spark: SparkSession, tables_dir: str, run_dir: str, *, from_changelog: bool = False):
-    """The activation registry as it is, with the folder for devices that this run stores."""
+def known_registry(spark: SparkSession, tables_dir: str, run_dir: str, *, from_changelog: bool = False,
+                   registry_dir: str | None = None) -> ActivationRegistry:
+    """The activation registry, with the folder for devices that this run stores.
+
+    The registry's own table is read in place and in full.  A kept ``registry_dir`` starts as a copy of it that is dealt into
+    buckets, and later runs read the buckets of their own devices only.
+    """
     known = apply_changelog(load(spark, tables_dir, "registry_changes")) if from_changelog \
         else load(spark, tables_dir, "install_registry")
-    return ActivationRegistry(spark, f"{run_dir}/registry", known)
+    if registry_dir is None:
+        return ActivationRegistry(spark, f"{run_dir}/registry", known)
+    registry = ActivationRegistry(spark, registry_dir)
+    registry.seed(known)
+    return registry
 
 
 def facts_of(spark: SparkSession, matches: DataFrame, registry: ActivationRegistry, run_dir: str) -> DataFrame:
@@ -72,9 +84,11 @@ def quarantine_match_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{run}/quarantine").select("kafka_partition", "kafka_offset", "value", "reason")
 
 
-def first_activation(spark: SparkSession, tables_dir: str, *, from_changelog: bool = False) -> DataFrame:
+def first_activation(spark: SparkSession, tables_dir: str, *, from_changelog: bool = False,
+                     registry_dir: str | None = None) -> DataFrame:
+    """First activations of the devices that have installs; new devices are stored in the registry."""
     run = new_run_dir(spark, "first_activation")
-    registry = known_registry(spark, tables_dir, run, from_changelog=from_changelog)
+    registry = known_registry(spark, tables_dir, run, from_changelog=from_changelog, registry_dir=registry_dir)
     return registry.resolve(install_rows(usable(spark, tables_dir)), run)
 
 
@@ -120,13 +134,14 @@ def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_registry_changelog(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The registry's current state after the changes of this run and of earlier ones with the same ``state_dir``.
 
-    A run adds the latest change of each key to the kept state, delete markers included.  The highest ``seq`` counts, so
-    parts of the changelog may come in any order and more than once.
+    The kept state has the latest change of each key, delete markers included, and a run merges its changes into the buckets
+    of their keys.  The highest ``seq`` counts, so parts of the changelog may come in any order and more than once.
     """
-    path = state_dir or f"{new_run_dir(spark, 'changelog')}/state"
     latest = fold_changelog(load(spark, tables_dir, "registry_changes"))
-    latest.write.mode("append").parquet(path)
-    return current_state(latest_changes(spark.read.schema(latest.schema).parquet(path)))
+    state = KeyedTable(spark, state_dir or f"{new_run_dir(spark, 'changelog')}/state", KEY, latest.schema, device_bucket(STATE_BUCKETS),
+                       required=[])
+    state.merge(latest, lambda old, new: latest_changes(old.unionByName(new)))
+    return current_state(state.read())
 
 
 def sdk_ad_user_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizon_hours: float = 120) -> DataFrame:

@@ -7,7 +7,6 @@ unless a job is given that of an earlier run, from which it then goes on.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +18,7 @@ from adfunnel.operators.warehouse import LOG_COLUMNS, load_match_log
 from adfunnel.plans.match_reports import AS_OF, report_facts
 from adfunnel.plans.report_tables import shared_view
 from adfunnel.plans.tracking_jobs import APP_ID
+from adfunnel.sinks.catalog import table_of_run
 from adfunnel.sinks.keyed import read_if_exists
 from adfunnel.sources.tables import load, stream_table
 from adfunnel.streaming import landing
@@ -45,16 +45,11 @@ def visit_report_job(spark: SparkSession, tables_dir: str, run_dir: str | None =
     return run_visit_report(spark, lambda: stream_table(spark, tables_dir, "visit_log"), run).read()
 
 
-def _landing_table(kind: str, run_dir: str) -> str:
-    """A name in the catalog that belongs to one run folder."""
-    return f"{kind}_{zlib.crc32(run_dir.encode()):08x}"
-
-
 def land_click_log(spark: SparkSession, tables_dir: str, zone: str = "UTC", run_dir: str | None = None,
                    table: str | None = None) -> DataFrame:
     """Raw click callbacks as a catalog table partitioned by click day."""
     run = run_dir or new_run_dir(spark, "land_click_log")
-    table = table or _landing_table("click_log", run)
+    table = table or table_of_run("click_log", run)
     landing.land(stream_table(spark, tables_dir, "callback_log"), lambda b: landing.click_rows(b, zone),
                  table, f"{run}/clicks", f"{run}/checkpoint", ["dt"])
     return spark.table(table).select("info", "dt")
@@ -64,7 +59,7 @@ def land_event_log(spark: SparkSession, tables_dir: str, zone: str = "UTC", run_
                    table: str | None = None) -> DataFrame:
     """Raw game-server events with readable times as a catalog table partitioned by day and event name."""
     run = run_dir or new_run_dir(spark, "land_event_log")
-    table = table or _landing_table("event_log", run)
+    table = table or table_of_run("event_log", run)
     # A folder name can't tell an empty event name from none, so the rows keep the name too.
     landing.land(stream_table(spark, tables_dir, "epoch_event_log"),
                  lambda b: landing.event_rows(b, zone).withColumn("name", F.col("eventname")),

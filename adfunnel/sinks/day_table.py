@@ -16,10 +16,5 @@ class DayTable:
         """Makes ``rows`` the whole content of ``day``, also if there are none."""
         rows.drop("stat_day").write.mode("overwrite").parquet(f"{self.path}/stat_day={day}")
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replaces every day that ``rows`` has, in one job."""
-        (rows.hint("rebalance", "stat_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("stat_day").parquet(self.path))
-
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from adfunnel.functions.jsonpath import is_json_object, parsed_once, read_object
 from adfunnel.functions.timefmt import local_time_of_seconds
 from adfunnel.operators.shaping import with_readable_epochs
+from adfunnel.sinks.catalog import open_table
 from adfunnel.streaming.runner import run_batches
-from adfunnel.workspace import path_exists
 
 
 def click_day(value: Column, zone: str = "UTC") -> Column:
@@ -58,14 +58,7 @@ def land(stream: DataFrame, shape: Callable[[DataFrame], DataFrame], table: str,
     a replay leaves no copies, and enters only these with the catalog, however many the table has.
     """
     spark = stream.sparkSession
-    if not spark.catalog.tableExists(table):
-        started = path_exists(spark, path)
-        kinds = {f.name: f.dataType.simpleString() for f in shape(stream).schema}
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
-        spark.sql(f"CREATE TABLE {table} ({columns}, batch_id BIGINT) USING parquet OPTIONS (compression 'snappy') "
-                  f"PARTITIONED BY (batch_id, {', '.join(partition_by)}) LOCATION '{path}'")
-        if started:  # by a session whose catalog is gone
-            spark.catalog.recoverPartitions(table)
+    open_table(spark, table, path, shape(stream).withColumn("batch_id", F.lit(0).cast("long")).schema, ["batch_id", *partition_by])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch)

@@ -33,6 +33,15 @@ def test_load_resumes_and_stops_over_its_budget(spark, tmp_path):
     assert {r.game_code for r in load_match_log_stream(spark, str(tmp_path), 3, run).collect()} == {None, "a", "b"}
 
 
+def test_a_load_of_many_files_keeps_its_budget_for_each_batch(spark, tmp_path):
+    values = ["not json"] * 40 + ['{"game_code":"a"}'] * 5
+    for _ in range(4):
+        put_messages(spark, tmp_path, values)
+    assert load_match_log_stream(spark, str(tmp_path), 50, f"{tmp_path}/run", batch_bytes=1).count() == 20
+    batches = spark.read.parquet(f"{tmp_path}/run/batches").collect()
+    assert [(r.loaded, r.rejected) for r in batches] == [(5, 40)] * 4
+
+
 def test_relay_counts_lines_that_cannot_be_read_back(spark):
     facts = spark.createDataFrame([("a", 1), ("", None), ("tab\there", 2), ("line\nend", 3)], "name string, n long")
     lines = to_lines(facts).selectExpr("explode(split(value, '\\n')) AS value")
