@@ -4,19 +4,40 @@ An account's updates count in the order (ts, partition, offset), whatever order
 base: its last ``user_set``, or without one its first ``user_setOnce`` or ``user_add``.  Every ``user_add`` after the base
 adds to it, and a later ``user_setOnce`` changes nothing.  So the fold is two plain aggregations, and an account with very
 many updates is summed up in every task before the shuffle.
+
+Numbers are added exactly, whatever their size: first those with equally many digits after the point, then these few sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal, localcontext
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adfunnel.functions import jsonobject as jo
 
 SET, SET_ONCE, ADD = "user_set", "user_setOnce", "user_add"
 PROPERTY = ["account_id", "property"]
-#: Numbers are added as decimals with this many digits after the point.
-NUMBER = "decimal(38,12)"
+#: A number as its digits and how many of them follow the point.  Numbers of one scale add up exactly.
+NUMBER = "struct<digits: decimal(38,0), scale: int>"
+
+
+def _number(text: Column) -> Column:
+    """``NUMBER`` of a JSON number's text, which may have an exponent."""
+    whole, fraction, exponent = (F.regexp_extract(text, r"^(-?\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?$", i) for i in (1, 2, 3))
+    return F.struct(F.concat(whole, fraction).try_cast("decimal(38,0)").alias("digits"),
+                    (F.length(fraction) - F.coalesce(exponent.try_cast("int"), F.lit(0))).alias("scale"))
+
+
+@F.udf(StringType(), useArrow=True)
+def _total(parts: list | None) -> str | None:
+    """The exact sum of a few numbers, as JSON text."""
+    if parts is None:
+        return None
+    with localcontext(prec=2000):
+        return str(sum(Decimal(part["digits"]).scaleb(-part["scale"]) for part in parts))
 
 
 def property_updates(messages: DataFrame) -> DataFrame:
@@ -38,7 +59,7 @@ def property_updates(messages: DataFrame) -> DataFrame:
     return (usable.select("account_id", "type", "at", F.explode("properties").alias("property", "v"))
             .where(~F.is_variant_null("v"))
             .select("account_id", "property", "at", "type", F.to_json("v").alias("value"),
-                    F.when(is_number, F.col("v").cast("string").try_cast(NUMBER)).alias("number"))
+                    F.when(is_number, _number(F.col("v").cast("string"))).alias("number"))
             .where((F.col("type") != ADD) | F.col("number").isNotNull()))
 
 
@@ -50,8 +71,11 @@ def current_properties(updates: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.max_by(F.when(is_set, change), F.when(is_set, F.col("at"))), F.min_by(change, "at")).alias("base")))
     added = (updates.where(F.col("type") == ADD).join(base, PROPERTY)
              .where((F.col("at") > F.col("base.at")) & F.col("base.number").isNotNull())
-             .groupBy(*PROPERTY).agg(F.sum("number").cast(NUMBER).alias("added"), F.max("at.ts").alias("added_ts")))
-    total = F.to_json((F.col("base.number") + F.col("added")).cast(NUMBER).cast("variant"))
-    return base.join(added, PROPERTY, "left").select(
+             .groupBy(*PROPERTY, F.col("number.scale").alias("scale"))
+             .agg(F.sum("number.digits").cast("decimal(38,0)").alias("digits"), F.max("at.ts").alias("ts"))
+             .groupBy(*PROPERTY).agg(F.collect_list(F.struct("digits", "scale")).alias("sums"), F.max("ts").alias("added_ts")))
+    changed = base.join(added, PROPERTY, "left")
+    total = _total(F.concat("sums", F.array("base.number")))
+    return changed.select(
         *PROPERTY, F.coalesce(total, F.col("base.value")).alias("value"),
         F.coalesce("added_ts", "base.at.ts").alias("updated_ts"))

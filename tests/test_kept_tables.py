@@ -66,6 +66,17 @@ def test_properties_of_made_up_updates(spark):
     assert as_state(current_properties(property_updates(spark.createDataFrame(rows, LOG)))) == expected
 
 
+def test_numbers_add_up_exactly(spark):
+    # Made up for the test: numbers with many digits, and very large and small ones.
+    cases = {"long": ["0.12345678901234", "0.1"], "large": ["1e30", "1"], "mixed": ["-3", "0.25", "0.75", "1E-20"],
+             "whole": ["123456789012345678901234567890", "5"], "none": ["0.10"]}
+    rows = [(0, 10 * i + j, f'{{"uid":"a","type":"user_add","ts":{j + 1},"value":{{"{name}":{text}}}}}')
+            for i, (name, texts) in enumerate(cases.items()) for j, text in enumerate(texts)]
+    got = {name: value for (_, name), (value, _) in as_state(current_properties(property_updates(spark.createDataFrame(rows, LOG)))).items()}
+    assert got == {"long": Decimal("0.22345678901234"), "large": 10 ** 30 + 1, "mixed": Decimal("-1.99999999999999999999"),
+                   "whole": 123456789012345678901234567895, "none": Decimal("0.1")}
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_user_profiles(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
