@@ -136,13 +136,17 @@ def find_items(docs: DataFrame, items: DataFrame, *, words: int = 5, least: floa
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, *, words: int = 5, least: float = 0.8,
                       text_column: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, that contain no item."""
+    """The rows of ``docs``, with all their columns, that contain no item of at least ``words`` words.
+
+    Shorter items, single names for instance, occur in clean texts too.  Null and empty texts stay, and repeated rows are
+    judged alike.
+    """
     at = docs.columns.index(text_column)
     for indexes in item_indexes(items, words=words, least=least):
         def clean(batches: Iterator[pa.RecordBatch], indexes=indexes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(len(batch), bool)
-                for index in indexes:
+                for index in (i for i in indexes if i.words == words):
                     keep[[row for row, _, _ in index.search(batch.column(at))]] = False
                 yield batch.filter(pa.array(keep))
 

@@ -2,7 +2,8 @@
 
 A page is a sequence of words and tags.  Words score 1 and tags score below 0, by weights learned from pages whose own
 markup says where the article is.  One linear scan finds the contiguous region with the highest score; its text is the
-main text.  Elements that never belong to an article, such as menus, adverts and reader comments, are cut out first.
+main text.  Elements that never belong to an article, such as menus, adverts and reader comments, are cut out first.  Some
+are told by their tag; a class or id is only a hint, which doesn't count for elements that hold the article themselves.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ ARTICLE = frozenset(("article", "main"))
 #: Elements that are never part of an article.
 ASIDES = frozenset("aside button dialog footer form head iframe menu nav object select".split())
 #: Words in a class, id or role that mark such elements.
-ASIDE_HINTS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie"
-                        " cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices"
+COMMENT_HINTS = frozenset(("comment", "comments", "disqus"))
+ASIDE_HINTS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer login masthead menu modal nav navbar navigation newsletter notice notices"
                         " pagination popup promo promotion related respond search share sharing sidebar social sponsor"
                         " sponsored subscribe toolbar widget".split())
 
@@ -50,28 +51,60 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             yield "close" if tag[1] else "open", tag[2].lower(), part
 
 
-def is_aside(name: str, tag: str, in_article: bool) -> bool:
-    if name in ASIDES or name == "header" and not in_article:
+def hints(name: str, tag: str) -> frozenset[str]:
+    """Words of the class, id or role that mark an element as an aside; headings and whole pages have none."""
+    if "=" not in tag or name in ("html", "body") or re.fullmatch("h[1-6]", name):
+        return frozenset()
+    words = {word for value in HINT.findall(tag) for word in re.split(r"[\W_]+", "".join(value).lower())}
+    return words & (COMMENT_HINTS if name in ARTICLE else ASIDE_HINTS | COMMENT_HINTS)
+
+
+def element_end(found: list[tuple[str, str, str]], start: int) -> int:
+    """The token after an element.  One that is never closed ends where an article begins or ends, or with the page."""
+    name, depth, article = found[start][1], 1, len(found)
+    for i in range(start + 1, len(found)):
+        kind, other, _ = found[i]
+        if kind == "text":
+            continue
+        if other in ARTICLE:
+            article = min(article, i)
+        if other == name:
+            depth += 1 if kind == "open" else -1
+            if not depth:
+                return i + 1
+    return article
+
+
+def holds_article(element: list[tuple[str, str, str]], words: int, comments: bool) -> bool:
+    """Whether an element with hints holds the article itself: its main heading, an article element or most of the words.
+
+    Comments can be longer than the article and come as article elements, so only a main heading counts for them.
+    """
+    inner = [(name, tag) for kind, name, tag in element[1:] if kind == "open"]
+    if any(name == "h1" for name, _ in inner):
         return True
-    if name in ARTICLE or name in ("html", "body") or "=" not in tag:
+    if comments:
         return False
-    return any(word in ASIDE_HINTS for value in HINT.findall(tag) for word in re.split(r"[\W_]+", "".join(value).lower()))
+    own = sum(len(text.split()) for kind, text, _ in element if kind == "text")
+    return 2 * own > words or any(name in ARTICLE and not hints(name, tag) for name, tag in inner)
 
 
 def marked(page: str) -> list[tuple[str, str, bool, bool]]:
     """Tokens of a page as (kind, text or tag name, inside an article element, inside an aside)."""
     found = list(tokens(page))
+    words = sum(len(text.split()) for kind, text, _ in found if kind == "text")
     out, inside, i = [], 0, 0
     while i < len(found):
         kind, name, tag = found[i]
-        if kind == "open" and name not in VOID and is_aside(name, tag, inside > 0):
-            end, depth = i + 1, 1
-            while end < len(found) and depth and found[end][1] not in ARTICLE:
-                depth += (found[end][1] == name) * ((found[end][0] == "open") - (found[end][0] == "close"))
-                end += 1
-            out += [(k, n, inside > 0, True) for k, n, _ in found[i:end]]
-            i = end
-            continue
+        if kind == "open" and name not in VOID:
+            certain = name in ASIDES or name == "header" and not inside
+            hinted = frozenset() if certain else hints(name, tag)
+            if certain or hinted:
+                end = element_end(found, i)
+                if certain or not holds_article(found[i:end], words, bool(hinted & COMMENT_HINTS)):
+                    out += [(k, n, inside > 0, True) for k, n, _ in found[i:end]]
+                    i = end
+                    continue
         out.append((kind, name, inside > 0, False))
         if name in ARTICLE and kind != "text":
             inside = max(0, inside + (1 if kind == "open" else -1))

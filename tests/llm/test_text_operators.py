@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -48,7 +49,8 @@ def test_items_are_found_by_containment(spark):
     items = spark.createDataFrame([(7, item), (8, "Yes sir"), (9, None), (10, "..."), (7, item)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.containment for r in containment.find_items(docs, items).collect()}
     assert set(got) == {(1, 7), (2, 7), (5, 8), (6, 7)} and got[1, 7] == 1 and 0.8 <= got[2, 7] < 1
-    assert [r.doc_id for r in containment.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [3, 4, 6]
+    # An item of two words is reported, but is no reason to drop a document.
+    assert [r.doc_id for r in containment.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [3, 4, 5, 6]
     assert containment.find_items(docs, items.where("false")).count() == 0
 
 
@@ -90,6 +92,38 @@ def test_main_text_of_pages(spark):
     assert [(r.page_id, r.n_chars) for r in main_text.extract_main_text(rows, weights).orderBy("page_id").collect()] == [(1, 38), (2, 0)]
 
 
+STORY = "".join(f"<p>{'plain words of a story ' * 12}{i}.</p>" for i in range(6))
+PAGES = {
+    "a menu entry called like an element": f"<nav><a>home</a><a>main</a><a>about</a></nav><article>{STORY}</article>",
+    "a wrapper that mentions a sidebar": f"<body><div class='content has-sidebar'>{STORY}</div><div class=sidebar>ten links</div>",
+    "a heading with a telling id": f"<article>{STORY[:600]}<h2 id='related-work'>Earlier studies</h2>{STORY[600:]}</article>",
+    "comments as articles": f"<main><article>{STORY}</article><article class='comment'><p>first! nice</p></article></main>",
+    "long comments": f"<article>{STORY}</article><section class=comments><article><p>{'I agree ' * 900}</p></article></section>",
+    "an unclosed menu": f"<nav><a>home</a><article>{STORY}</article>",
+}
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_pages_that_mislead(name):
+    weights = {tag: -1.0 for tag in ("p", "h2", "a", "div", "nav", "article", "body", "section", "main")}
+    lines = main_text.main_text(PAGES[name], weights).split("\n")
+    assert [x for x in lines if x != "Earlier studies"][0].startswith("plain words") and lines[-1].endswith("5.")
+    assert len(lines) == 6 + (name == "a heading with a telling id") * 2 and not {"home", "about", "ten links"} & set(lines)
+
+
+def test_the_region_has_the_highest_score():
+    rng = random.Random(2)
+    for _ in range(200):
+        parts = [rng.choice(["<p>", "</p>", "<li>", "w " * rng.randint(1, 4)]) for _ in range(rng.randint(1, 14))]
+        weights = {"p": -rng.random() * 4, "li": -rng.random() * 6}
+        found = [(kind, name) for kind, name, _ in main_text.tokens("".join(parts))]
+        scores = [len(name.split()) if kind == "text" else weights[name] for kind, name in found]
+        best = max((sum(scores[a:b]), -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1))
+        words = main_text.main_text("".join(parts), weights).split()
+        own = sum(len(name.split()) for kind, name in found[-best[1]:best[2]] if kind == "text") if best[0] > 0 else 0
+        assert len(words) == own
+
+
 def test_chat_is_read_back_exactly(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "user", "<|end|>\\<|\\|"), (1, 2, "user", "\\\\<\\|x<|next|>\n"), (1, 3, "assistant", ""),
              (1, 4, "assistant", "<|turn|>assistant<|text|>ok"), (2, None, None, None), (2, 1, "as<|text|>", "a"), (3, 1, "user", "b"),
