@@ -6,12 +6,14 @@ Parameters default to the reporting day of the bundled tables (as_of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import facts as fx
 from adfunnel.operators import reports as rp
-from adfunnel.operators.registry import KEY, apply_changelog, current_state, fold_changelog, latest_changes
+from adfunnel.operators.registry import INSTALL_EVENT, KEY, apply_changelog, current_state, fold_changelog, latest_changes
 from adfunnel.sinks.keyed import KeyedTable
 from adfunnel.sinks.registry_store import ActivationRegistry, device_bucket, install_rows
 from adfunnel.sources.messages import ingest_json
@@ -50,22 +52,27 @@ def known_registry(spark: SparkSession, tables_dir: str, run_dir: str, *, from_c
     return registry
 
 
-def facts_of(spark: SparkSession, matches: DataFrame, registry: ActivationRegistry, run_dir: str) -> DataFrame:
-    """Report facts of usable matches; new devices are stored in ``registry``.
+def facts_of(spark: SparkSession, matches: DataFrame, registry: ActivationRegistry, run_dir: str,
+             since: dt.date | None = None) -> DataFrame:
+    """Report facts of usable matches, or of those from the day ``since`` on; new devices are stored in ``registry``.
 
-    Messages are parsed once, into narrow facts of which reports read the columns they need.  The log is in order of arrival,
-    so the files' own statistics let a report skip days that it doesn't cover.
+    Messages are parsed once, into narrow facts of which reports read the columns they need.  Of older messages only
+    installs are of interest, for the first activations, so the payloads of all others are never parsed.
     """
+    if since is not None:
+        matches = matches.where((F.col("last_active_time") >= F.lit(since)) | (F.col("last_active_event") == INSTALL_EVENT))
     parsed = fx.record_facts(matches)
     parsed.write.parquet(f"{run_dir}/facts")
     facts = spark.read.schema(parsed.schema).parquet(f"{run_dir}/facts")
     return fx.with_first_activation(facts, registry.resolve(install_rows(facts), run_dir))
 
 
-def report_facts(spark: SparkSession, tables_dir: str, *, one_copy_per_offset: bool = False) -> DataFrame:
+def report_facts(spark: SparkSession, tables_dir: str, *, one_copy_per_offset: bool = False,
+                 since: dt.date | None = None) -> DataFrame:
+    """Report facts of the topic; with ``since``, all from that day on and older installs."""
     run = new_run_dir(spark, "report_facts")
     matches = usable(spark, tables_dir, one_copy_per_offset=one_copy_per_offset)
-    return facts_of(spark, matches, known_registry(spark, tables_dir, run), run)
+    return facts_of(spark, matches, known_registry(spark, tables_dir, run), run, since)
 
 
 def ingest_match_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +83,14 @@ def valid_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.valid_matches(ingest_match_topic(spark, tables_dir))
 
 
-def quarantine_match_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected copies with their reason, written to a quarantine table in the workspace."""
-    run = new_run_dir(spark, "quarantine")
-    rejected = fx.quarantine_match_messages(match_messages(spark, tables_dir))
-    rejected.write.partitionBy("reason").parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/quarantine").select("kafka_partition", "kafka_offset", "value", "reason")
+def quarantine_match_messages(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Rejected copies with their reason, written to the table ``quarantine`` of the run; ``counts`` has their number by reason."""
+    run = run_dir or new_run_dir(spark, "quarantine")
+    fx.quarantine_match_messages(match_messages(spark, tables_dir)).write.partitionBy("reason").parquet(f"{run}/quarantine")
+    columns = "kafka_partition long, kafka_offset long, value string, reason string"
+    rejected = spark.read.schema(columns).parquet(f"{run}/quarantine")
+    rejected.groupBy("reason").count().write.parquet(f"{run}/counts")
+    return rejected
 
 
 def first_activation(spark: SparkSession, tables_dir: str, *, from_changelog: bool = False,
@@ -97,7 +106,8 @@ def first_activation_from_changelog(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def recent_acquisitions(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizon_hours: float = 120):
-    return fx.recent_acquisitions(report_facts(spark, tables_dir), as_of, horizon_hours)
+    facts = report_facts(spark, tables_dir, since=fx.horizon_start(as_of, horizon_hours))
+    return fx.recent_acquisitions(facts, as_of, horizon_hours)
 
 
 def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,18 +115,20 @@ def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizon_hours: float = 120) -> DataFrame:
-    return rp.daily_overview(report_facts(spark, tables_dir), as_of, horizon_hours)
+    facts = report_facts(spark, tables_dir, since=fx.horizon_start(as_of, horizon_hours))
+    return rp.daily_overview(facts, as_of, horizon_hours)
 
 
 def daily_overview_deduped(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                            horizon_hours: float = 120) -> DataFrame:
     """The daily overview over one copy per (partition, offset) of the topic."""
-    facts = report_facts(spark, tables_dir, one_copy_per_offset=True)
+    facts = report_facts(spark, tables_dir, one_copy_per_offset=True, since=fx.horizon_start(as_of, horizon_hours))
     return rp.daily_overview(facts, as_of, horizon_hours)
 
 
-def hourly_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return rp.hourly_overview(report_facts(spark, tables_dir), as_of)
+def hourly_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizon_hours: float = 72) -> DataFrame:
+    facts = report_facts(spark, tables_dir, since=fx.horizon_start(as_of, horizon_hours))
+    return rp.hourly_overview(facts, as_of, horizon_hours)
 
 
 def cohort_24h(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -158,7 +170,8 @@ def sdk_ad_user_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizo
         "last_event_properties", "state_properties", F.lit(None).cast("bigint").alias("monitor_id"),
         F.lit(None).cast("string").alias("package_id"))
     run = new_run_dir(spark, "sdk_ad_user_report")
-    facts = facts_of(spark, fx.usable_matches(records), known_registry(spark, tables_dir, run), run)
+    facts = facts_of(spark, fx.usable_matches(records), known_registry(spark, tables_dir, run), run,
+                     fx.horizon_start(as_of, horizon_hours))
     return rp.daily_overview(facts, as_of, horizon_hours)
 
 
