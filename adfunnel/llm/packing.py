@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm import textbytes as tb
-from adfunnel.llm.tokens import text_encoder
+from adfunnel.llm.tokens import TextEncoder
 
 SCHEMA = "doc_id long, start long, length long, token_ids array<int>, ids_crc32 long, doc_tokens long"
 
@@ -44,7 +44,7 @@ def pack_power_of_two(docs: DataFrame, tokenizer_path: str, *, end_id: int = 1,
     of ``docs`` are ignored.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_path)
+        encoder = TextEncoder(tokenizer_path)
         for batch in batches:
             for rows, data, offsets in tb.text_blocks(batch, "text"):
                 ids, before = encoder(data, offsets)

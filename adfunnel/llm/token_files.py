@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.llm import textbytes as tb
-from adfunnel.llm.tokens import text_encoder
+from adfunnel.llm.tokens import TextEncoder
 
 COLUMNS = ("doc_id", "part", "before", "n_tokens", "token_ids")
 
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, end_id
         raise ValueError(f"metadata columns need other names: {', '.join(sorted(clash))}")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = text_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, before = TextEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows, data, offsets in tb.text_blocks(batch, "__text"):
                 ids, first = encoder(data, offsets)

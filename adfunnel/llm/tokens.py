@@ -1,8 +1,8 @@
 """Token ids of many texts at once, for word-level tokenizers of the ``tokenizers`` library.
 
-Texts repeat their words, so a Python worker encodes each word once and copies its ids from then on.  New words are parted
-into letters, digits and other characters as the tokenizer itself does, because most of them are known pieces put together
-in a new way.
+Texts repeat their words, so a task encodes each word once and copies its ids from then on.  New words are parted into
+letters, digits and other characters as the tokenizer itself does, because many of them are known pieces put together in a
+new way.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ import numpy as np
 
 from adfunnel.llm import textbytes as tb
 
-#: Words and pieces that a worker remembers; beyond that the memory starts afresh.
-WORDS_KEPT, PIECES_KEPT = 2_000_000, 400_000
+#: Words and pieces that a task remembers; beyond that the memory starts afresh.
+WORDS_KEPT, PIECES_KEPT = 1_000_000, 200_000
 
 #: Words whose parts are certain: printable ASCII but for apostrophes (contractions) and "<" (special tokens), and the
 #: letters of Latin-1.  Others go to the tokenizer as they are.
@@ -104,13 +104,3 @@ class TextEncoder:
         lengths = self.lengths[at]
         before = np.concatenate([[0], np.cumsum(lengths)])
         return self.ids[tb.ranges(self.starts[at], lengths)], before[first]
-
-
-_encoders: dict[str, TextEncoder] = {}
-
-
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this Python worker for a tokenizer file.  It keeps what it learned from one task to the next."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]

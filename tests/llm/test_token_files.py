@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm import textbytes as tb
 from adfunnel.llm import token_files
-from adfunnel.llm.tokens import text_encoder
+from adfunnel.llm.tokens import TextEncoder
 
 TEXTS = [None, "", " \n\t", "A", "Plain words, here: (1024) x2!", "it's <|endoftext|> O'Neil's ''s 'S don''t", "a b 　 \x85",
          "İstanbul ΟΔΟΣ été x​y 中文字 12½ª Àÿ×÷ß", "_a_ \x1c\x1d q", "word " * 40_000, "été ÉTÉ..."]
@@ -31,10 +31,11 @@ def tokenizer(path):
 
 def test_words_are_encoded_like_whole_texts(path, tokenizer):
     batch = pa.RecordBatch.from_arrays([pa.array(TEXTS, pa.string())], ["text"])
+    encoder = TextEncoder(path)
     for _ in range(2):  # learned, then remembered
         got = []
         for _, data, offsets in tb.text_blocks(batch, "text"):
-            ids, before = text_encoder(path)(data, offsets)
+            ids, before = encoder(data, offsets)
             got += [ids[a:b].tolist() for a, b in zip(before[:-1], before[1:])]
         assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
