@@ -23,6 +23,8 @@ SURE_MARGIN = 0.05
 #: Texts with a smaller advantage are rejected.
 LEAST_MARGIN = 0.002
 UNKNOWN = "und"
+#: Parts of a language's texts that are ranked on their own when it is sampled.
+RANKED_PARTS = 16
 
 #: Lower-case letters and bytes beyond ASCII stay, everything else becomes a space.
 _LETTERS_ONLY = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -51,9 +53,12 @@ def train(labelled: DataFrame, *, text_column: str = "text", language_column: st
     rows = (labelled.select(F.col(language_column).cast("string").alias("lang"),
                             F.substring(F.col(text_column), 1, sample_chars).alias("text"))
             .where("lang IS NOT NULL AND length(trim(text)) > 0"))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    samples = (rows.distinct().withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample_rows)
-               .groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("text")), "\n").alias("text")))
+    samples = rows.distinct()
+    # Ranked in parts first, so the task that ranks a whole language gets a fixed number of rows.
+    for group in (["lang", F.pmod(F.xxhash64("text"), F.lit(RANKED_PARTS))], ["lang"]):
+        first = Window.partitionBy(*group).orderBy(F.xxhash64("text"), "text")
+        samples = samples.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample_rows).drop("rank")
+    samples = samples.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("text")), "\n").alias("text"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     found = {r["lang"]: letters(r["text"]) for r in samples.collect()}
     return LanguageModel({lang: found[lang] for lang in sorted(found, key=lambda x: (-counts[x], x))})
