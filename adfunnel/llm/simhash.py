@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm import textbytes as tb
@@ -177,15 +177,20 @@ def _links(prints: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
-def _grouped(docs: DataFrame, words: int, distance: int, id_column: str, text_column: str) -> DataFrame:
-    """Rows with their ``fingerprint`` and ``root``, the least fingerprint that theirs links up to."""
+def _grouped(docs: DataFrame, words: int, distance: int, id_column: str, text_column: str,
+             tables: SharedTables) -> tuple[DataFrame, DataFrame]:
+    """The fingerprinted rows, and the links of fingerprints (``node``) to the least one they reach (``component``)."""
     if not 0 <= distance <= 3:
         raise ValueError("the keys find fingerprints that differ in at most 3 bits")
-    tables = SharedTables(docs.sparkSession, "simhash")
     rows = tables.save(add_fingerprints(docs, id_column, text_column, words))
-    roots = connected_components(_links(rows.select("fingerprint").distinct(), distance), tables)
-    return rows.join(roots, rows["fingerprint"] == roots["node"], "left") \
-        .select("doc_id", "text_key", "fingerprint", F.coalesce("component", "fingerprint").alias("root"))
+    return rows, connected_components(_links(rows.select("fingerprint").distinct(), distance), tables)
+
+
+def _least_of_group(rows: DataFrame, roots: DataFrame, least: Column) -> DataFrame:
+    """``root`` and ``least``, worked out for each fingerprint first, so copies of one text don't meet in one task."""
+    by_print = rows.groupBy("fingerprint").agg(F.min(least).alias("least"))
+    return (by_print.join(roots, by_print["fingerprint"] == roots["node"], "left")
+            .groupBy(F.coalesce("component", "fingerprint").alias("root")).agg(F.min("least").alias("least")))
 
 
 def simhash_components(docs: DataFrame, *, words: int = 3, distance: int = 3, id_column: str = "doc_id",
@@ -200,9 +205,15 @@ def simhash_components(docs: DataFrame, *, words: int = 3, distance: int = 3, id
     repeated ones and those with a null id; a component of null ids alone has a null ``component_id``.  Other columns
     of ``docs`` are ignored.
     """
-    rows = _grouped(docs, words, distance, id_column, text_column)
-    least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(least, "root").select(
+    tables = SharedTables(docs.sparkSession, "simhash")
+    rows, roots = _grouped(docs, words, distance, id_column, text_column, tables)
+    # Joins against saved tables can be split where one group has very many rows.
+    least = tables.save(_least_of_group(rows, roots, F.col("doc_id")))
+    prints = rows.select("fingerprint").distinct()
+    rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left") \
+        .select("fingerprint", F.coalesce("component", "fingerprint").alias("root"))
+    named = tables.save(rooted.join(least, "root").select("fingerprint", F.col("least").alias("component_id")))
+    return rows.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -214,8 +225,9 @@ def keep_first_of_group(docs: DataFrame, *, words: int = 3, distance: int = 3, i
     text one stays.
     """
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    first = (_grouped(docs, words, distance, id_column, text_column).groupBy("root").agg(F.min(order).alias("first"))
-             .select(F.col("first.doc_id").alias("__first_id"), F.col("first.text_key").alias("__first_key")))
+    rows, roots = _grouped(docs, words, distance, id_column, text_column, SharedTables(docs.sparkSession, "simhash"))
+    first = (_least_of_group(rows, roots, order)
+             .select(F.col("least.doc_id").alias("__first_id"), F.col("least.text_key").alias("__first_key")))
     keyed = docs.withColumn("__text_key", F.xxhash64(text_column))
     found = keyed.join(first, keyed[id_column].cast("long").eqNullSafe(F.col("__first_id"))
                        & (F.col("__text_key") == F.col("__first_key")), "left_semi")
