@@ -105,8 +105,10 @@ def recurring_lines(docs: DataFrame, id_column: str, text_column: str, least_doc
                        F.col(text_column).cast("string").alias("text"))
     lines = rows.mapInArrow(parse, "doc_id long, text_key long, line int, template long, first_in_text boolean, sketch array<int>")
     common = lines.where("first_in_text").groupBy("template").count().where(F.col("count") >= least_documents)
-    shared = SharedTables(docs.sparkSession, "lines").save(lines.join(common.select("template"), "template"))
-    return (shared.join(_recurring_templates(shared, least_documents), "template").groupBy("doc_id", "text_key")
+    # Joins against saved tables can be split where one template has very many lines.
+    tables = SharedTables(docs.sparkSession, "lines")
+    shared = tables.save(lines.join(tables.save(common.select("template")), "template"))
+    return (shared.join(tables.save(_recurring_templates(shared, least_documents)), "template").groupBy("doc_id", "text_key")
             .agg(F.collect_set("line").alias("dropped")))
 
 
