@@ -40,6 +40,11 @@ def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def decimal_number(text: Column) -> Column:
+    """DOUBLE of a field read as text that holds a number, else NULL."""
+    return F.when(text.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"), text.try_cast("double"))
+
+
 def text_map(text: Column) -> Column:
     """A JSON object as map<string,string>; nested values keep their JSON text."""
     return F.from_json(text, T.MapType(T.StringType(), T.StringType()))

@@ -18,12 +18,17 @@ from adfunnel.sinks.catalog import open_table
 from adfunnel.streaming.runner import run_batches
 
 
-def click_day(value: Column, zone: str = "UTC") -> Column:
-    """'yyyy-MM-dd' of the epoch second in the first 10 characters of $.created_at, NULL when unreadable."""
+def click_time(value: Column, zone: str = "UTC") -> Column:
+    """Wall-clock time of the epoch second in the first 10 characters of $.created_at, NULL when unreadable."""
     rec = read_object(value, ["created_at"])
     head = F.substring(rec["created_at"], 1, 10)
     secs = F.when(is_json_object(rec) & head.rlike(r"^-?\d+$"), head.try_cast("bigint"))
-    return F.date_format(local_time_of_seconds(secs, zone), "yyyy-MM-dd")
+    return local_time_of_seconds(secs, zone)
+
+
+def click_day(value: Column, zone: str = "UTC") -> Column:
+    """The day of ``click_time`` as 'yyyy-MM-dd'."""
+    return F.date_format(click_time(value, zone), "yyyy-MM-dd")
 
 
 def click_rows(messages: DataFrame, zone: str = "UTC") -> DataFrame:
