@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.functions.jsonpath import read_fields
+from adfunnel.functions.jsonpath import is_json_object, read_fields, read_object
 from adfunnel.functions.timefmt import integer_text, parse_wallclock
 from adfunnel.operators.facts import os_family, parse_payloads, weixin_ad
 from adfunnel.sources.messages import MATCH_FIELDS, ingest_json
@@ -54,6 +54,11 @@ def load_match_log(messages: DataFrame, counts: Observation | None = None) -> Da
         F.col("kafka_time").alias("kafka_event_time"), "kafka_partition", "kafka_offset")
 
 
+def is_rejected(value: Column) -> Column:
+    """Whether ``load_match_log`` rejects a message, told without reading its fields."""
+    return ~is_json_object(read_object(value, []))
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     return ingest_json(messages).filter(F.col("corrupt"))
 

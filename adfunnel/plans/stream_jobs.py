@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import tracking as tr
 from adfunnel.operators.facts import FACT_COLUMNS
-from adfunnel.operators.warehouse import LOG_COLUMNS, load_match_log
+from adfunnel.operators.warehouse import LOG_COLUMNS, is_rejected, load_match_log
 from adfunnel.plans.match_reports import AS_OF, report_facts
 from adfunnel.plans.report_tables import shared_view
 from adfunnel.plans.tracking_jobs import APP_ID
@@ -30,8 +30,10 @@ from adfunnel.streaming.running_reports import keep_daily_report, keep_hourly_re
 from adfunnel.workspace import new_run_dir
 
 
-#: Size of a load's micro-batches; the error budget holds for each of them.
+#: Size of the files that a load reads at once.
 LOAD_BYTES = 64 << 20
+#: Most messages of a load batch, for which the error budget holds: 1,000 rejected messages are one in a hundred.
+LOAD_MESSAGES = 100_000
 
 
 def windowed_word_count(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -128,24 +130,44 @@ def hourly_report_job(spark: SparkSession, tables_dir: str, run_dir: str | None
     return shared_view(keep_hourly_report(spark, _fact_relay(spark, tables_dir, run), run, as_of=AS_OF), with_ad_columns=True)
 
 
-def load_match_log_stream(spark: SparkSession, tables_dir: str, max_errors: int = 1000,
-                          run_dir: str | None = None, batch_bytes: int = LOAD_BYTES) -> DataFrame:
-    """The match log loaded in batches of ``batch_bytes``, partitioned by day.
+def _load_batches(messages: DataFrame, most: int) -> list[list[int]]:
+    """How many messages each load batch loads and rejects; a batch has up to ``most`` messages in the order of files and rows.
+
+    Messages are counted in short stretches of a file, so that large files are divided and small ones share a batch.
+    """
+    stretch = ["file_modification_time", "file_path", "stretch"]
+    counts = (messages.withColumn("stretch", F.floor(F.col("row_index") / max(1, most // 10)))
+              .select(*stretch, is_rejected(F.col("value")).alias("rejected"))
+              .groupBy(*stretch).agg(F.count("*").alias("messages"), F.count_if("rejected").alias("rejected")))
+    batches = [[0, 0]]
+    for messages_read, rejected in counts.orderBy(*stretch).select("messages", "rejected").collect():
+        if sum(batches[-1]) + messages_read > most:
+            batches.append([0, 0])
+        batches[-1][0] += messages_read - rejected
+        batches[-1][1] += rejected
+    return batches
+
+
+def load_match_log_stream(spark: SparkSession, tables_dir: str, max_errors: int = 1000, run_dir: str | None = None,
+                          batch_bytes: int = LOAD_BYTES, batch_messages: int = LOAD_MESSAGES) -> DataFrame:
+    """The match log, partitioned by day, loaded from files of ``batch_bytes`` at a time in batches of ``batch_messages``.
 
     The table ``batches`` in the run folder says how many messages each batch loaded and rejected.  A batch over the error
-    budget stops the load and isn't entered there, and only rows of entered batches are returned.
+    budget stops the load before any message read with it is loaded, and only rows of entered batches are returned.
     """
     run = run_dir or new_run_dir(spark, "load_match_log")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = Observation()
-        (load_match_log(batch, counts).write.mode("overwrite").partitionBy("stat_day").parquet(f"{run}/log/batch_id={batch_id}"))
-        loaded, rejected = counts.get["loaded"], counts.get["rejected"]
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        batches = _load_batches(messages, batch_messages)
+        rejected = max(rejected for _, rejected in batches)
         if rejected > max_errors:
-            raise RuntimeError(f"load batch {batch_id} rejected {rejected} messages, over the budget of {max_errors}")
-        spark.createDataFrame([(loaded, rejected)], "loaded long, rejected long") \
+            raise RuntimeError(f"a load batch rejected {rejected} messages, over the budget of {max_errors}")
+        load_match_log(messages).write.mode("overwrite").partitionBy("stat_day").parquet(f"{run}/log/batch_id={batch_id}")
+        spark.createDataFrame(batches, "loaded long, rejected long").coalesce(1) \
             .write.mode("overwrite").parquet(f"{run}/batches/batch_id={batch_id}")
 
-    run_batches(stream_table(spark, tables_dir, "match_topic", bytes_per_batch=batch_bytes), handle, f"{run}/checkpoint")
+    topic = stream_table(spark, tables_dir, "match_topic", bytes_per_batch=batch_bytes)
+    positions = [f"_metadata.{name}" for name in ("file_modification_time", "file_path", "row_index")]
+    run_batches(topic.select("*", *positions), handle, f"{run}/checkpoint")
     entered = spark.read.parquet(f"{run}/batches").select("batch_id")
     return spark.read.parquet(f"{run}/log").join(entered, "batch_id", "left_semi").select(*LOG_COLUMNS)

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from adfunnel.operators.warehouse import is_rejected, load_match_log, rejected_messages
 from adfunnel.plans.report_tables import relay_tsv
 from adfunnel.plans.stream_jobs import load_match_log_stream
 from adfunnel.plans.warehouse_jobs import retain_days
@@ -42,6 +44,39 @@ def test_a_load_of_many_files_keeps_its_budget_for_each_batch(spark, tmp_path):
     assert [(r.loaded, r.rejected) for r in batches] == [(5, 40)] * 4
 
 
+def test_a_large_file_is_loaded_in_batches_with_a_budget_each(spark, tmp_path):
+    # Messages made up for the test: one in 250 is broken, 1,200 in all.
+    spark.range(300_000).selectExpr(
+        "id % 3 AS kafka_partition", "id AS kafka_offset", "TIMESTAMP_NTZ'2025-03-03 00:00:00' AS kafka_time",
+        """if(id % 250 = 7, '{"game_code":', '{"game_code":"a"}') AS value""") \
+        .coalesce(1).write.parquet(f"{tmp_path}/match_topic.parquet")
+    assert load_match_log_stream(spark, str(tmp_path), run_dir=f"{tmp_path}/run").count() == 298_800
+    batches = spark.read.parquet(f"{tmp_path}/run/batches").collect()
+    assert [(r.loaded, r.rejected) for r in batches] == [(99_600, 400)] * 3
+
+
+def test_a_load_stops_at_a_stretch_of_bad_messages_in_a_large_file(spark, tmp_path):
+    put_messages(spark, tmp_path, ["{}"] * 20 + ["not json"] * 6 + ["{}"] * 34)
+    with pytest.raises(StreamingQueryException, match="rejected 6 messages"):
+        load_match_log_stream(spark, str(tmp_path), 5, f"{tmp_path}/run", batch_messages=20)
+    assert load_match_log_stream(spark, str(tmp_path), 6, f"{tmp_path}/run", batch_messages=20).count() == 54
+
+
+def test_small_files_share_the_budget_of_a_batch(spark, tmp_path):
+    for _ in range(3):
+        put_messages(spark, tmp_path, ["{}", "not json", "not json"])
+    with pytest.raises(StreamingQueryException, match="rejected 6 messages"):
+        load_match_log_stream(spark, str(tmp_path), 5, f"{tmp_path}/run")
+
+
+def test_messages_are_counted_as_they_are_rejected(spark, tmp_path):
+    rejected = ['{"a":"\\q"}', '{"a":"\t"}', '{"a":01}', '{"a":{"b":}}', '{"a":1,}', '{"game_code":', "[{}]", "[]", "null", '"x"', " ", "", None]
+    put_messages(spark, tmp_path, [*rejected, "{}", "{} x", '{"a":NaN}', '{"game_code":{"b":1}}'])
+    topic = load(spark, str(tmp_path), "match_topic")
+    assert topic.where(is_rejected(F.col("value"))).count() == rejected_messages(topic).count() == len(rejected)
+    assert topic.where(~is_rejected(F.col("value"))).count() == load_match_log(topic).count() == 4
+
+
 def test_relay_counts_lines_that_cannot_be_read_back(spark):
     facts = spark.createDataFrame([("a", 1), ("", None), ("tab\there", 2), ("line\nend", 3)], "name string, n long")
     lines = to_lines(facts).selectExpr("explode(split(value, '\\n')) AS value")
